@@ -132,7 +132,14 @@ def ensure_result_table(spark: SparkSession, name: str, location: str) -> None:
         "OPTIONS (partitionOverwriteMode 'dynamic') "
         f"PARTITIONED BY (dt, sort_col) LOCATION {_sql_string(location)}"
     )
-    spark.sql(f"ALTER TABLE {quoted(name)} RECOVER PARTITIONS")
+    if _path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {quoted(name)} RECOVER PARTITIONS")
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def ensure_quarantine_table(spark: SparkSession, name: str) -> None:
