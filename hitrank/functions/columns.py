@@ -43,7 +43,9 @@ def parsed_fields(line: Column) -> Column:
     )
 
 
-_MONTHS = F.create_map(*[F.lit(x) for x in chain.from_iterable(MONTH_NUMBERS.items())])
+def _month_numbers() -> Column:
+    """A literal map from lower-case month word to month number."""
+    return F.create_map(*[F.lit(x) for x in chain.from_iterable(MONTH_NUMBERS.items())])
 
 
 def log_day(time_text: Column) -> Column:
@@ -62,7 +64,7 @@ def log_day(time_text: Column) -> Column:
 def raw_log_day(time_text: Column) -> Column:
     """``log_day`` before its year range check; see ``in_date_range``."""
     day = F.regexp_extract(time_text, DAY_PATTERN, 1).try_cast("int")
-    month = F.try_element_at(_MONTHS, F.lower(F.regexp_extract(time_text, DAY_PATTERN, 2)))
+    month = F.try_element_at(_month_numbers(), F.lower(F.regexp_extract(time_text, DAY_PATTERN, 2)))
     year = F.regexp_extract(time_text, DAY_PATTERN, 3).try_cast("int")
     return F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
 
