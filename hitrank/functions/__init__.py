@@ -8,8 +8,10 @@ from hitrank.functions.grammar import (
     TRIM_CHARACTERS,
 )
 from hitrank.functions.columns import (
+    captures_of,
     in_date_range,
     log_day,
+    marked_captures,
     parsed_fields,
     raw_log_day,
     strip_control,
@@ -21,8 +23,10 @@ __all__ = [
     "LINE_PATTERN",
     "MONTH_NUMBERS",
     "TRIM_CHARACTERS",
+    "captures_of",
     "in_date_range",
     "log_day",
+    "marked_captures",
     "parsed_fields",
     "raw_log_day",
     "strip_control",

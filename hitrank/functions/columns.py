@@ -19,9 +19,12 @@ from hitrank.functions.grammar import (
 )
 
 # No capture of LINE_PATTERN can hold a line feed, so it safely joins the six
-# captures into one string that a single split takes apart again.
+# captures into one string that a single split takes apart again.  The joined
+# form starts with the separator, which marks the line as matched: a line that
+# does not match is returned unchanged by the replace, and lines starting with
+# a line feed never reach it.
 _CAPTURE_SEPARATOR = "\n"
-_JOINED_CAPTURES = _CAPTURE_SEPARATOR.join(f"${i}" for i in range(1, 7))
+_JOINED_CAPTURES = "".join(f"{_CAPTURE_SEPARATOR}${i}" for i in range(1, 7))
 
 
 def strip_control(col: Column) -> Column:
@@ -29,18 +32,28 @@ def strip_control(col: Column) -> Column:
     return F.btrim(col, F.lit(TRIM_CHARACTERS))
 
 
-def parsed_fields(line: Column) -> Column:
-    """The six raw captures of ``LINE_PATTERN`` as an array, or null when the line does not match.
+def marked_captures(line: Column) -> Column:
+    """One pass of ``LINE_PATTERN`` over a line, as an array.
 
-    The ending test runs first; it is cheap and rejects most junk before the
-    backtracking pattern sees it.  The full pattern is then evaluated once per
-    matching line to produce all six captures.
+    A matching line gives ``["", c1, ..., c6]`` with its six raw captures; any
+    other line gives an array whose first element is not empty, or null when
+    the cheap ending test already rules the line out.  The backtracking
+    pattern thus runs once per candidate line; ``captures_of`` reads the result.
     """
-    matched = line.rlike(ENDING_PATTERN) & line.rlike(LINE_PATTERN)
-    return F.when(
-        matched,
-        F.split(F.regexp_replace(line, LINE_PATTERN, _JOINED_CAPTURES), _CAPTURE_SEPARATOR),
+    candidate = F.when(
+        line.rlike(ENDING_PATTERN) & ~line.startswith(_CAPTURE_SEPARATOR), line
     )
+    return F.split(F.regexp_replace(candidate, LINE_PATTERN, _JOINED_CAPTURES), _CAPTURE_SEPARATOR)
+
+
+def captures_of(marked: Column) -> Column:
+    """The six captures from ``marked_captures``, or null when the line did not match."""
+    return F.when(marked[0] == F.lit(""), F.slice(marked, 2, 6))
+
+
+def parsed_fields(line: Column) -> Column:
+    """The six raw captures of ``LINE_PATTERN`` as an array, or null when the line does not match."""
+    return captures_of(marked_captures(line))
 
 
 def _month_numbers() -> Column:

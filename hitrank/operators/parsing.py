@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitrank import REQUEST_COLUMNS
-from hitrank.functions import in_date_range, log_day, parsed_fields, raw_log_day, strip_control
+from hitrank.functions import captures_of, in_date_range, log_day, marked_captures, raw_log_day, strip_control
 
 REQUEST_SCHEMA_COLUMNS = (*REQUEST_COLUMNS, "dt")
 
@@ -19,7 +19,8 @@ def _captures(df: DataFrame, line: Column, keep: list[str]) -> DataFrame:
     # A one-element generator fixes where the regex runs: filters on the parsed
     # columns cannot be pushed below a Generate, so the parse stays after any
     # repartition of the input and is evaluated once per line.
-    return df.select(*keep, F.inline(F.array(F.struct(parsed_fields(line).alias("_p")))))
+    marked = df.select(*keep, F.inline(F.array(F.struct(marked_captures(line).alias("_m")))))
+    return marked.select(*keep, captures_of(F.col("_m")).alias("_p"))
 
 
 def parse_log(df: DataFrame, column: str = "line", max_length: int | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hitrank import REQUEST_COLUMNS
 from hitrank.operators import heavy, parsing, quality, ranking, summaries
 from hitrank.plans.options import configured_rankings, option_problems
+from hitrank.sources import spread_to_cores
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,8 +23,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def parsed_log(spark: SparkSession, tables_dir: str, max_length: int | None = None) -> DataFrame:
-    """``log_lines`` with the seven request columns added."""
-    return parsing.parse_log(table(spark, tables_dir, "log_lines"), max_length=max_length)
+    """``log_lines`` with the seven request columns added, parsed on every core."""
+    return parsing.parse_log(spread_to_cores(table(spark, tables_dir, "log_lines")), max_length=max_length)
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def parse_log_table_capped(spark: SparkSession, tables_dir: str, max_length: int
 
 def derive_log_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``d_time, dt`` for every line matching the grammar."""
-    return parsing.time_text_days(table(spark, tables_dir, "log_lines"))
+    return parsing.time_text_days(spread_to_cores(table(spark, tables_dir, "log_lines")))
 
 
 def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,16 @@ def spread_lines(df: DataFrame, partitions: int, exact: bool = False) -> DataFra
     return df
 
 
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Spread lines over every core of the session when the scan gives fewer partitions.
+
+    A small table stored as one file or row group is read by one task; the
+    parse after it would then run on one core.  A large table already has
+    more scan partitions than the session has cores and is left as it is.
+    """
+    return spread_lines(df, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a catalog table, ``db.table`` or bare; unknown names raise."""
     return spark.table(name)
