@@ -137,3 +137,27 @@ def test_tolerance_gate(spark):
     with pytest.raises(quality.TooManyMalformedLines, match=r"\(8\).*\(7\)"):
         quality.enforce(8, 7)
     quality.enforce(8, 8)
+
+
+def test_days_do_not_depend_on_time_zone(spark, parsed):
+    want = sorted((r["id"], r["dt"]) for r in parsed.collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = [(i, line) for i, (line, _) in enumerate(CASES)]
+    try:
+        for tz in ("UTC", "Pacific/Kiritimati", "America/Adak"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = parsing.parse_log(spark.createDataFrame(rows, "id int, line string")).collect()
+            assert sorted((r["id"], r["dt"]) for r in got) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_regex_runs_after_the_spread(spark):
+    from hitrank.sources import spread_lines
+
+    lines = spark.createDataFrame([(c,) for c, _ in CASES], "line string")
+    plan = parsing.parse_log(spread_lines(lines, 4, exact=True))._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.find("Exchange RoundRobinPartitioning")
+    assert exchange >= 0
+    # The printed plan lists operators top-down: the regex must sit above the exchange.
+    assert 0 <= plan.find("regexp_replace") < exchange

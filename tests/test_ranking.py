@@ -130,3 +130,22 @@ def test_expand_counts_restores_every_copy(spark, monkeypatch):
 def test_top_n_plan_limits_groups_before_the_shuffle(valid):
     plan = ranking.daily_top_n(valid, "url", 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_top_n_is_contained_in_top_n_plus_one(valid):
+    for n in (1, 2, 3):
+        smaller = bag(ranking.daily_top_n(valid, ["visitor", "url"], n))
+        larger = bag(ranking.daily_top_n(valid, ["visitor", "url"], n + 1))
+        assert not smaller - larger
+
+
+def test_rankings_do_not_depend_on_partitioning_or_time_zone(spark, valid):
+    want = bag(ranking.daily_top_n(valid, ["visitor", "url", "http_status"], 3))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for parts, tz in ((1, "UTC"), (7, "Asia/Kolkata"), (13, "America/Los_Angeles")):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = ranking.daily_top_n(valid.repartition(parts), ["visitor", "url", "http_status"], 3)
+            assert bag(got) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
