@@ -132,11 +132,12 @@ def ensure_result_table(spark: SparkSession, name: str, location: str) -> None:
         "OPTIONS (partitionOverwriteMode 'dynamic') "
         f"PARTITIONED BY (dt, sort_col) LOCATION {_sql_string(location)}"
     )
-    if _path_exists(spark, location):
+    if path_exists(spark, location):
         spark.sql(f"ALTER TABLE {quoted(name)} RECOVER PARTITIONS")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

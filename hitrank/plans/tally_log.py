@@ -1,0 +1,83 @@
+"""A log of per-batch hit tallies, and re-ranking the partitions that batches touch.
+
+Incremental and streaming reports keep what each batch counted in one
+Parquet folder partitioned by ``batch``.  A batch's tallies are written with
+dynamic partition overwrite, so writing a batch again (a redone or replayed
+batch) replaces its own partition and never adds to it.  The current count
+of a value is the sum over all batches.  Rows are sorted by day within each
+file, so the Parquet row-group statistics let a re-rank read only the days
+that the new batches touched, however long the history is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hitrank.operators.ranking import rank_tallies
+from hitrank.operators.tallies import hit_tallies
+from hitrank.plans.tables import path_exists, write_rankings
+
+
+def tally_schema(batch_type: str) -> str:
+    """Schema of a tally log whose batch ids have ``batch_type``."""
+    return f"dt date, sort_col string, value string, count bigint, batch {batch_type}"
+
+
+def write_batch_tallies(tallies: DataFrame, path: str) -> None:
+    """Write ``(dt, sort_col, value, count, batch)`` rows, replacing only the batches present.
+
+    The rebalance hint lets adaptive execution gather each batch into few
+    tasks (splitting a large one over several), so a pass over many batches
+    does not write a file per task and batch.
+    """
+    (
+        tallies.select("dt", "sort_col", "value", "count", "batch")
+        .hint("rebalance", "batch")
+        .sortWithinPartitions("batch", "dt")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
+
+
+def read_tallies(spark: SparkSession, path: str, batch_type: str) -> DataFrame:
+    """All rows of a tally log; an empty or missing log reads as no rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], tally_schema(batch_type))
+    return spark.read.schema(tally_schema(batch_type)).parquet(path)
+
+
+def current_tallies(stored: DataFrame) -> DataFrame:
+    """Hit counts per ``(sort_col, value, dt)`` summed over all batches."""
+    return hit_tallies(stored).groupBy("sort_col", "value", "dt").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def rerank_touched(
+    spark: SparkSession,
+    path: str,
+    batch_type: str,
+    batches: Sequence,
+    result_table: str,
+    top_n: int,
+) -> None:
+    """Re-rank the ``(dt, sort_col)`` partitions that ``batches`` touched and overwrite them in ``result_table``."""
+    stored = read_tallies(spark, path, batch_type)
+    mine = hit_tallies(stored.where(F.col("batch").isin(list(batches))))
+    # One row per calendar day the batches touched: a short list, bounded by
+    # the calendar, used as a literal filter that Parquet statistics push
+    # down to skip the row groups of other days.
+    days = [r["dt"] for r in mine.select("dt").distinct().collect()]
+    if not days:
+        return
+    touched = mine.select("dt", "sort_col").distinct()
+    current = (
+        hit_tallies(stored.where(F.col("dt").isin(days)))
+        .join(F.broadcast(touched), ["dt", "sort_col"], "left_semi")
+        .groupBy("dt", "sort_col", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+    write_rankings(rank_tallies(current, top_n), result_table)

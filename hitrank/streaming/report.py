@@ -1,13 +1,15 @@
 """The daily report over a stream of log lines.
 
 Each micro-batch is parsed and aggregated into hit tallies and malformed
-lines, which are written under a state root partitioned by the batch id with
-dynamic partition overwrite.  A replayed batch (after a failure, Spark
-re-runs the last uncommitted batch) therefore replaces its own output instead
-of adding to it, which together with the checkpoint gives each line exactly
-one count.  No watermark is set: a late line of any age updates its day.
-After the tallies, the batch re-ranks only the ``(dt, sort_col)`` partitions
-it touched and overwrites them in the ranking table.
+lines.  The tallies go to a tally log partitioned by day and batch id
+(``hitrank.plans.tally_log``), the malformed lines to a quarantine
+partitioned by batch id, both with dynamic partition overwrite.  A replayed
+batch (after a failure, Spark re-runs the last uncommitted batch) therefore
+replaces its own output instead of adding to it, which together with the
+checkpoint gives each line exactly one count.  No watermark is set: a late
+line of any age updates its day.  After the tallies, the batch re-ranks only
+the ``(dt, sort_col)`` partitions it touched, reading only the days it
+touched, and overwrites them in the ranking table.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 from hitrank.operators.parsing import parse_log
 from hitrank.operators.quality import TooManyMalformedLines
-from hitrank.operators.ranking import check_keys, rank_tallies
+from hitrank.operators.ranking import check_keys
 from hitrank.operators.tallies import expand_counts, hit_tallies, malformed_tallies, request_tallies
-from hitrank.plans.tables import write_rankings
+from hitrank.plans.workspace import shared_folder
+from hitrank.plans.tally_log import current_tallies, read_tallies, rerank_touched, write_batch_tallies
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -30,11 +33,7 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 def stored_tallies(spark: SparkSession, state: str) -> DataFrame:
     """Current hit counts per ``(sort_col, value, dt)`` from all committed batches."""
-    return (
-        spark.read.parquet(f"{state}/tallies")
-        .groupBy("sort_col", "value", "dt")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
+    return current_tallies(read_tallies(spark, f"{state}/tallies", "bigint"))
 
 
 def stored_quarantine(spark: SparkSession, state: str) -> DataFrame:
@@ -61,6 +60,7 @@ def start_daily_report(
     malformed lines are already stored.  Returns the ``StreamingQuery``.
     """
     names = check_keys(list(keys))
+    shared_folder(lines.sparkSession)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -68,18 +68,11 @@ def start_daily_report(
         # One parse per batch: the tallies are checkpointed to the shared folder
         # and both outputs read them from there.
         tallies = request_tallies(parse_log(batch), names).select("*", tag).checkpoint(eager=True)
-        _overwrite(hit_tallies(tallies), f"{state}/tallies")
+        write_batch_tallies(hit_tallies(tallies), f"{state}/tallies")
         bad = malformed_tallies(tallies)
         _overwrite(expand_counts(bad).select(F.col("value").alias("str"), tag), f"{state}/quarantine")
         if result_table is not None:
-            stored = spark.read.parquet(f"{state}/tallies")
-            touched = stored.where(F.col("batch") == batch_id).select("dt", "sort_col").distinct()
-            current = (
-                stored.join(F.broadcast(touched), ["dt", "sort_col"], "left_semi")
-                .groupBy("dt", "sort_col", "value")
-                .agg(F.sum("count").alias("count"))
-            )
-            write_rankings(rank_tallies(current, top_n), result_table)
+            rerank_touched(spark, f"{state}/tallies", "bigint", [batch_id], result_table, top_n)
         if tolerance is not None:
             seen = spark.read.parquet(f"{state}/quarantine").count()
             if seen > tolerance:
