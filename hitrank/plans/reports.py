@@ -24,7 +24,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def parsed_log(spark: SparkSession, tables_dir: str, max_length: int | None = None) -> DataFrame:
     """``log_lines`` with the seven request columns added, parsed on every core."""
-    return parsing.parse_log(spread_to_cores(table(spark, tables_dir, "log_lines")), max_length=max_length)
+    lines = spread_to_cores(table(spark, tables_dir, "log_lines"), by=("file_name", "line_no"))
+    return parsing.parse_log(lines, max_length=max_length)
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def parse_log_table_capped(spark: SparkSession, tables_dir: str, max_length: int
 
 def derive_log_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``d_time, dt`` for every line matching the grammar."""
-    return parsing.time_text_days(spread_to_cores(table(spark, tables_dir, "log_lines")))
+    lines = spread_to_cores(table(spark, tables_dir, "log_lines"), by=("file_name", "line_no"))
+    return parsing.time_text_days(lines)
 
 
 def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

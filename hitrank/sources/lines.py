@@ -10,7 +10,7 @@ split and lands in one task, which is why ``spread_lines`` exists.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,14 +98,23 @@ def spread_lines(df: DataFrame, partitions: int, exact: bool = False) -> DataFra
     return df
 
 
-def spread_to_cores(df: DataFrame) -> DataFrame:
+def spread_to_cores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Spread lines over every core of the session when the scan gives fewer partitions.
 
     A small table stored as one file or row group is read by one task; the
     parse after it would then run on one core.  A large table already has
     more scan partitions than the session has cores and is left as it is.
+    With ``by`` naming columns that tell rows apart (such as file name and
+    line number), rows are hashed on them: a retried task gets the same rows
+    without the sort a round-robin spread needs, and only exact copies of a
+    row share a key, so no partition is hot.
     """
-    return spread_lines(df, df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not by:
+        return spread_lines(df, cores)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *by)
+    return df
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
