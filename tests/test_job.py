@@ -155,3 +155,15 @@ def test_read_back_queries(spark, scratch):
     assert [r["str"] for r in tables.quarantine_sample(spark, quarantine, 3).collect()] == ["a", "a", "b"]
     pruned = tables.report_for_day(spark, result, D2)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in pruned and "dt" in pruned
+
+
+def test_database_at_a_location_holds_its_managed_tables(spark, scratch):
+    database = f"placed_{uuid.uuid4().hex[:8]}"
+    location = os.path.join(scratch, database)
+    tables.ensure_database(spark, database, location)
+    tables.ensure_database(spark, database, location + "-ignored")
+    tables.ensure_quarantine_table(spark, f"{database}.bad_lines")
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.bad_lines").where("col_name = 'Location'").first()
+    assert location in found["data_type"]
+    with pytest.raises(ValueError):
+        tables.ensure_database(spark, "bad name", location)
