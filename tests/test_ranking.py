@@ -149,3 +149,18 @@ def test_rankings_do_not_depend_on_partitioning_or_time_zone(spark, valid):
             assert bag(got) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("n", [0, 1, 3])
+def test_ranked_tallies_keep_top_hits_and_every_malformed_text(spark, rows, n):
+    parsed_rows = [(r[0], r[3], r[6], "made-up line") for r in rows]
+    parsed_rows += [(None, None, None, f"junk {i % 7}") for i in range(50)] + [(None, None, None, "")] * 3
+    parsed = spark.createDataFrame(parsed_rows, "visitor string, url string, dt date, line string")
+    out = tallies.ranked_tallies(tallies.request_tallies(parsed, ["visitor", "url"]), n)
+    hits = bag(tallies.hit_tallies(out))
+    want = Counter() if n < 1 else brute_rank(rows, "visitor", n) + brute_rank(rows, "url", n)
+    assert hits == want
+    bad = {r["value"]: r["count"] for r in tallies.malformed_tallies(out).collect()}
+    assert bad == dict(Counter([f"junk {i % 7}" for i in range(50)] + [""] * 3))
+    if n >= 1:
+        assert "WindowGroupLimit" in out._jdf.queryExecution().executedPlan().toString()
