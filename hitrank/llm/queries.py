@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.llm import bpe, decontamination, line_dedup, quality, simhash, token_store
+from hitrank.llm import bpe, decontamination, language_model, line_dedup, passage_dedup, quality, simhash, token_store
 from hitrank.plans.workspace import fresh_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -44,6 +44,12 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(_table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what passage dedup takes from it, and a digest of the rest."""
+    found = passage_dedup.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to a token store and read back where each lies, with a checksum of its ids."""
     path = fresh_path(spark, "tokens")
@@ -60,3 +66,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the benchmark items that leaked into it."""
     return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document scored for likeness to those labelled good and not toxic."""
+    labels = _table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
+    return language_model.score(_table(spark, tables_dir, "documents"), labels)
