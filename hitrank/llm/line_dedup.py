@@ -180,7 +180,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bit
     columns of those names.
     """
     shared_folder(docs.sparkSession)
-    named = docs.drop("n_lines", "n_dropped").select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rest = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
+    named = docs.select(F.struct(*rest).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     keyed = named.withColumn("doc_key", F.xxhash64("doc_id", "text"))
     found = _occurrences(keyed).checkpoint()
     place = F.struct("doc_id", "doc_key", "line_no")
@@ -194,9 +195,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bit
     spare = found.join(kept, "line_key").where(~place.eqNullSafe(F.col("kept")))
     spare = spare.groupBy("doc_key").agg(F.collect_set("line_no").alias("spare"))
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at")))
-    rest = F.filter(numbered, lambda part: ~F.array_contains("spare", part["at"]))
-    text = F.when(F.col("spare").isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda part: part["line"]), "\n"))
+    left = F.filter(numbered, lambda part: ~F.array_contains("spare", part["at"]))
+    text = F.when(F.col("spare").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda part: part["line"]), "\n"))
     filled = F.size(F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) > 0))
     out = keyed.join(spare, "doc_key", "left")
-    columns = [text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in named.schema["row"].dataType.names]
+    columns = [text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name in ("text", *rest)]
     return out.select(*columns, F.coalesce(filled, F.lit(0)).alias("n_lines"), F.coalesce(F.size("spare"), F.lit(0)).alias("n_dropped"))
