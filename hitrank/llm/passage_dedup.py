@@ -32,7 +32,7 @@ from hitrank.plans.workspace import shared_folder
 LENGTH = 50
 # Bytes of the strings whose smallest hash is the anchor.
 ANCHOR_BYTES = 20
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 23
 # Bytes of runs that one transform takes.
 RUN_BYTES = 1 << 20
 _MIX = 0x9E3779B97F4A7C15
@@ -74,8 +74,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _pack(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(rows)
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
+        writer.write_table(rows.combine_chunks())
     return sink.getvalue().to_pybytes()
 
 
