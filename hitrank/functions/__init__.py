@@ -2,7 +2,7 @@
 
 from hitrank.functions.grammar import (
     DAY_PATTERN,
-    ENDING_PATTERN,
+    CANDIDATE_PATTERN,
     LINE_PATTERN,
     MONTH_NUMBERS,
     TRIM_CHARACTERS,
@@ -19,7 +19,7 @@ from hitrank.functions.columns import (
 
 __all__ = [
     "DAY_PATTERN",
-    "ENDING_PATTERN",
+    "CANDIDATE_PATTERN",
     "LINE_PATTERN",
     "MONTH_NUMBERS",
     "TRIM_CHARACTERS",

@@ -1,4 +1,4 @@
-"""The access-log line grammar, as Java regular expressions.
+"""The line grammar of web-server logs, as Java regular expressions.
 
 A line is a request when its whole text matches ``LINE_PATTERN``::
 
@@ -16,9 +16,10 @@ anonymous users only.
 # Whole-line request grammar: host, time, method, target, status and size captures.
 LINE_PATTERN = r'\A(.*)- - \[(.*)\]\s+"(\S+) (\S+).*" ([0-9]+) ([0-9-]+)\z'
 
-# Cheap necessary condition for LINE_PATTERN: the fixed tail `" STATUS SIZE`.
-# Testing it first keeps junk lines from reaching the backtracking pattern.
-ENDING_PATTERN = r'" [0-9]+ [0-9-]+\z'
+# Matches the same lines as LINE_PATTERN, but never retries the first `- - [`
+# marker.  Testing it first keeps lines made of many markers, which LINE_PATTERN
+# would search for seconds, from reaching it.
+CANDIDATE_PATTERN = r'\A(?>.*?- - \[).*\]\s+"\S+ \S+.*" [0-9]+ [0-9-]+\z'
 
 # Leading day/month/year of the time text, read leniently: blanks before each
 # field, a 1-4 digit day and year, any month word; the time and offset after

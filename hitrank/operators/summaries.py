@@ -41,7 +41,7 @@ def days_touched_since(parsed: DataFrame, cutoff: str | _dt.datetime) -> DataFra
     """
     if isinstance(cutoff, str):
         cutoff = _dt.datetime.fromisoformat(cutoff)
-    late = parsed.where(F.col("dt").isNotNull() & (F.col("received_at") > F.lit(cutoff).cast("timestamp_ntz")))
+    late = parsed.where(F.col("dt").isNotNull() & (F.col("received_at") > F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")))
     pairs = late.select("dt", "file_name").distinct()
     return pairs.groupBy("dt").agg(F.count(F.lit(1)).alias("files"))
 

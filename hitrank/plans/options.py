@@ -13,11 +13,11 @@ from hitrank import RANKING_COLUMNS, REQUEST_COLUMNS
 from hitrank.operators.ranking import check_keys
 from hitrank.sources.lines import split_paths
 
-_TABLE_NAME = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$"
+_TABLE_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?\z"
 
 
 def _blank(col: Column) -> Column:
-    return col.isNull() | (F.trim(col) == "")
+    return col.isNull() | ~col.rlike(r"\S")
 
 
 def _bad_name(col: Column) -> Column:
@@ -94,7 +94,9 @@ def glob_regex(pattern: str) -> str:
 
 
 def path_patterns(input_path: str) -> list[str]:
-    """Regexes for each comma-separated part of ``input_path``; parts with a scheme are dropped."""
+    """Regexes for each comma-separated part of ``input_path``; parts with a scheme or nothing in them are dropped."""
+    if not input_path.replace(",", "").strip():
+        return []
     parts = split_paths(input_path)
     return [glob_regex(p) for p in parts if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://", p)]
 
@@ -116,7 +118,7 @@ def configured_rankings(runs: Sequence[Mapping], parsed: DataFrame) -> DataFrame
         if not patterns or run["top_n"] is None or run["top_n"] <= 0:
             continue
         matches = reduce(lambda a, b: a | b, [F.col("file_name").rlike(p) for p in patterns])
-        for dim in check_keys(list(run["dimensions"])):
+        for dim in check_keys(list(dict.fromkeys(run["dimensions"]))):
             entries.append(
                 F.when(
                     matches,

@@ -82,13 +82,11 @@ def _describe(spark: SparkSession, name: str) -> dict[str, str]:
     return info
 
 
-def _normalised_location(path: str) -> str:
-    path = path.rstrip("/")
-    if path.startswith("file:///"):
-        path = "file:/" + path[len("file:///"):]
-    elif path.startswith("/"):
-        path = "file:" + path
-    return path
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and all folders, as its file system spells it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(found).toString()
 
 
 def _check_layout(spark: SparkSession, name: str, layout, partitions) -> dict[str, str]:
@@ -115,10 +113,11 @@ def ensure_result_table(spark: SparkSession, name: str, location: str) -> None:
     """
     if not location:
         raise ValueError("the ranking table needs a location")
+    location = _qualified(spark, location)
     _ensure_table_database(spark, name)
     if spark.catalog.tableExists(name):
         info = _check_layout(spark, name, RANKING_LAYOUT, RANKING_PARTITIONS)
-        if _normalised_location(info.get("Location", "")) != _normalised_location(location):
+        if _qualified(spark, info["Location"]) != location:
             raise ValueError(
                 f"table {name} exists at {info.get('Location')}, not at {location}"
             )

@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 # NAT and firewalls; the default active mode needs an inbound connection.
 FTP_PASSIVE = {"fs.ftp.data.connection.mode": "PASSIVE_LOCAL_DATA_CONNECTION_MODE"}
 
-_USERINFO = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*://)(?P<user>[^:/@\s]*):(?P<password>[^@/\s]*)@")
+_USERINFO = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*://)(?P<user>[^:/@\s]*):(?P<password>[^/\s]*)@")
+
+
+class UnreadableInput(RuntimeError):
+    """The log files can't be read or parsed; the message never shows a password."""
 
 
 def redact(text: str) -> str:
@@ -63,7 +67,7 @@ def read_lines(
     them, with any Hadoop scheme (``file://``, ``hdfs://``, ``s3a://``,
     ``ftp://user:password@host/path``).  FTP inputs use passive mode.
     ``fs_options`` are passed to Hadoop for this read only.  With
-    ``partitions``, the lines are spread over at least that many partitions
+    ``partitions``, the lines are spread over that many partitions
     (see ``spread_lines``).  Errors never show a URI's password.
     """
     parts = split_paths(paths)
@@ -74,28 +78,23 @@ def read_lines(
     try:
         df = spark.read.options(**options).text(parts).withColumnRenamed("value", "line")
     except Exception as exc:
-        raise type(exc)(redact(str(exc))) from None
+        raise UnreadableInput(redact(str(exc))) from None
     if partitions is not None:
         df = spread_lines(df, partitions)
     return df
 
 
-def spread_lines(df: DataFrame, partitions: int, exact: bool = False) -> DataFrame:
+def spread_lines(df: DataFrame, partitions: int) -> DataFrame:
     """Spread lines over ``partitions`` partitions before parsing; rows are unchanged.
 
-    Parsing is the expensive step, and a single gzip file otherwise parses in
-    one task.  By default the round-robin shuffle only happens when the scan
-    has fewer partitions than asked for: a large many-file input is already
-    parallel, and shuffling raw text would cost more than it gives.  With
-    ``exact`` the result always has exactly ``partitions`` partitions.  The
-    round-robin exchange sorts rows first, so a retried task after a lost
+    Parsing is the expensive step, and a gzip file is read by one task however
+    large it is, so the lines always move, also when there are many files.
+    The round-robin exchange sorts rows first, so a retried task after a lost
     executor receives the same rows.
     """
     if partitions < 1:
         raise ValueError(f"partition count must be at least 1, got {partitions}")
-    if exact or df.rdd.getNumPartitions() < partitions:
-        return df.repartition(partitions)
-    return df
+    return df.repartition(partitions)
 
 
 def spread_to_cores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -110,11 +109,7 @@ def spread_to_cores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     row share a key, so no partition is hot.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if not by:
-        return spread_lines(df, cores)
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by)
-    return df
+    return df.repartition(cores, *by) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

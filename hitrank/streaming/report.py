@@ -1,7 +1,7 @@
 """The daily report over a stream of log lines.
 
 Each micro-batch is parsed and aggregated into hit tallies and malformed
-lines.  The tallies go to a tally log partitioned by day and batch id
+lines.  The tallies go to a tally log partitioned by batch id
 (``hitrank.plans.tally_log``), the malformed lines to a quarantine
 partitioned by batch id, both with dynamic partition overwrite.  A replayed
 batch (after a failure, Spark re-runs the last uncommitted batch) therefore
@@ -23,6 +23,7 @@ from hitrank.operators.parsing import parse_log
 from hitrank.operators.quality import TooManyMalformedLines
 from hitrank.operators.ranking import check_keys
 from hitrank.operators.tallies import expand_counts, hit_tallies, malformed_tallies, request_tallies
+from hitrank.plans.tables import path_exists
 from hitrank.plans.workspace import shared_folder
 from hitrank.plans.tally_log import current_tallies, read_tallies, rerank_touched, write_batch_tallies
 
@@ -38,7 +39,10 @@ def stored_tallies(spark: SparkSession, state: str) -> DataFrame:
 
 def stored_quarantine(spark: SparkSession, state: str) -> DataFrame:
     """Every malformed line seen on the stream, as ``str``."""
-    return spark.read.parquet(f"{state}/quarantine").select("str")
+    schema = "str string, batch bigint"
+    if not path_exists(spark, f"{state}/quarantine"):
+        return spark.createDataFrame([], schema).select("str")
+    return spark.read.schema(schema).parquet(f"{state}/quarantine").select("str")
 
 
 def start_daily_report(
@@ -74,7 +78,7 @@ def start_daily_report(
         if result_table is not None:
             rerank_touched(spark, f"{state}/tallies", "bigint", [batch_id], result_table, top_n)
         if tolerance is not None:
-            seen = spark.read.parquet(f"{state}/quarantine").count()
+            seen = stored_quarantine(spark, state).count()
             if seen > tolerance:
                 raise TooManyMalformedLines(seen, tolerance)
 

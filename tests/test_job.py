@@ -104,7 +104,7 @@ def test_job_ranks_stores_quarantines_and_gates(spark, scratch, logs):
     parts = {(r["dt"], r["sort_col"]) for r in spark.table(result).select("dt", "sort_col").distinct().collect()}
     assert parts == {(D1, "visitor"), (D1, "url"), (D2, "visitor"), (D2, "url")}
 
-    with pytest.raises(TooManyMalformedLines, match=r"\(3\).*\(2\)"):
+    with pytest.raises(TooManyMalformedLines, match=r"3 lines.* 2 at most"):
         run_daily_report(spark, logs, result, location, quarantine, top_n=1, invalid_tolerance=2)
     # The failed run has still written both tables.
     assert spark.table(quarantine).count() == 3

@@ -134,7 +134,7 @@ def test_tolerance_gate(spark):
     counted = spark.createDataFrame([(8,)], "malformed bigint")
     verdicts = {t: quality.tolerance_verdict(counted, t).first()["passed"] for t in (7, 8, 9)}
     assert verdicts == {7: False, 8: True, 9: True}
-    with pytest.raises(quality.TooManyMalformedLines, match=r"\(8\).*\(7\)"):
+    with pytest.raises(quality.TooManyMalformedLines, match=r"8 lines.* 7 at most"):
         quality.enforce(8, 7)
     quality.enforce(8, 8)
 
@@ -156,7 +156,7 @@ def test_regex_runs_after_the_spread(spark):
     from hitrank.sources import spread_lines
 
     lines = spark.createDataFrame([(c,) for c, _ in CASES], "line string")
-    plan = parsing.parse_log(spread_lines(lines, 4, exact=True))._jdf.queryExecution().executedPlan().toString()
+    plan = parsing.parse_log(spread_lines(lines, 4))._jdf.queryExecution().executedPlan().toString()
     exchange = plan.find("Exchange RoundRobinPartitioning")
     assert exchange >= 0
     # The printed plan lists operators top-down: the regex must sit above the exchange.
