@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitrank import RANKING_COLUMNS, REQUEST_COLUMNS
 
 
+# Most values of a day share a count of 1; that many tasks share such a count.
+COUNT_PARTS = 64
+
+
 def check_keys(keys: Sequence[str] | str) -> list[str]:
     """Normalise ranking keys to a non-empty list of request column names."""
     names = [keys] if isinstance(keys, str) else list(keys)
@@ -79,6 +83,16 @@ def count_levels(tallies: DataFrame, n: int | None = None) -> DataFrame:
     return ranked
 
 
+def part_of_count() -> Column:
+    """The part, of ``COUNT_PARTS``, in which a value meets the rank of its count."""
+    return F.pmod(F.xxhash64("value"), F.lit(COUNT_PARTS)).cast("int")
+
+
+def every_part() -> Column:
+    """One row for each part, so that every part has all ranks."""
+    return F.explode(F.sequence(F.lit(0), F.lit(COUNT_PARTS - 1)))
+
+
 def rank_tallies(tallies: DataFrame, n: int | None = None) -> DataFrame:
     """Attach dense ranks to daily tallies, keeping ranks 1..n (all when ``n`` is None).
 
@@ -89,7 +103,7 @@ def rank_tallies(tallies: DataFrame, n: int | None = None) -> DataFrame:
     little more than the rows it returns.  Without ``n`` every row is kept, and
     sorting all values of a day in one task would not scale; instead the
     distinct counts are ranked (``count_levels``) and joined back on
-    ``(dt, sort_col, count)``.
+    ``(dt, sort_col, count)``, in parts because most values share a few counts.
     """
     if n is not None:
         if n <= 0:
@@ -100,7 +114,7 @@ def rank_tallies(tallies: DataFrame, n: int | None = None) -> DataFrame:
         ranked = tallies.withColumn("rnk", F.dense_rank().over(order))
         return ranked.where(F.col("rnk") <= F.lit(n)).select(*RANKING_COLUMNS)
     levels = count_levels(tallies).select(
-        F.col("dt").alias("_dt"), F.col("sort_col").alias("_sc"), F.col("count").alias("_c"), "rnk"
+        F.col("dt").alias("_dt"), F.col("sort_col").alias("_sc"), F.col("count").alias("_c"), "rnk", every_part().alias("_part")
     )
     # Null-safe keys keep the optimizer from adding not-null filters under one
     # side only, so both sides share the same tally exchange and the input is
@@ -109,6 +123,7 @@ def rank_tallies(tallies: DataFrame, n: int | None = None) -> DataFrame:
         tallies["dt"].eqNullSafe(levels["_dt"])
         & tallies["sort_col"].eqNullSafe(levels["_sc"])
         & tallies["count"].eqNullSafe(levels["_c"])
+        & (part_of_count() == levels["_part"])
     )
     return tallies.join(levels, on).select(*RANKING_COLUMNS)
 

@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitrank.operators.ranking import every_part, part_of_count
+
 
 def file_parse_summary(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivered file: ``lines``, ``valid`` and ``malformed`` counts and ``delivered_at``.
@@ -56,8 +58,8 @@ def check_stored_rankings(rankings: DataFrame) -> DataFrame:
     """
     levels = rankings.where(F.col("count").isNotNull()).select("dt", "sort_col", "count").distinct()
     order = Window.partitionBy("dt", "sort_col").orderBy(F.col("count").desc())
-    levels = levels.withColumn("_dense", F.dense_rank().over(order))
-    checked = rankings.join(levels, ["dt", "sort_col", "count"], "left")
+    levels = levels.withColumn("_dense", F.dense_rank().over(order)).withColumn("_part", every_part())
+    checked = rankings.withColumn("_part", part_of_count()).join(levels, ["dt", "sort_col", "count", "_part"], "left")
     per_value = checked.groupBy("dt", "sort_col", "value").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count(F.when(F.col("rnk").isNull() | F.col("_dense").isNull() | (F.col("rnk") != F.col("_dense")), 1)).alias("_bad"),
@@ -72,3 +74,19 @@ def check_stored_rankings(rankings: DataFrame) -> DataFrame:
             & (F.count(F.when(F.col("value").isNull(), 1)) == 0)
         ).alias("ok"),
     )
+
+
+def ranking_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Every ranked value that writing ``fresh`` over ``stored`` would add, remove or change.
+
+    Only days and dimensions that ``fresh`` has are compared, since a write
+    leaves all others alone.  A null value is a value of its own.
+    """
+    keys, numbers = ["dt", "sort_col", "value"], ["old_count", "old_rnk", "new_count", "new_rnk"]
+    touched = stored.join(fresh.select("dt", "sort_col").distinct(), ["dt", "sort_col"], "left_semi")
+    old = touched.select(*keys, F.col("count").alias("old_count"), F.col("rnk").alias("old_rnk"))
+    new = fresh.select(*keys, F.col("count").alias("new_count"), F.col("rnk").alias("new_rnk"))
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*keys).agg(*(F.max(name).alias(name) for name in numbers))
+    same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_rnk").eqNullSafe(F.col("new_rnk"))
+    change = F.when(F.col("old_count").isNull(), "added").when(F.col("new_count").isNull(), "removed").otherwise("changed")
+    return both.where(~same).select(*keys, change.alias("change"), *numbers)

@@ -168,3 +168,20 @@ FROM (
   ) l USING (dt, sort_col, count)
 ) GROUP BY dt, sort_col
 """
+
+DAILY_AUDIENCE_REPORT_SQL = _with_parsed(
+    """
+    SELECT dt, count(DISTINCT visitor) AS visitors, count(DISTINCT visitor) FILTER (WHERE dt = first) AS new_visitors
+    FROM (SELECT dt, visitor, min(dt) OVER (PARTITION BY visitor) AS first FROM valid) GROUP BY dt
+    """
+)
+RANKING_REFRESH_PREVIEW_SQL = f"""
+WITH fresh AS ({_with_parsed(top_n_sql(["visitor", "url"], 3))}),
+old AS (SELECT * FROM ranking_store SEMI JOIN fresh USING (dt, sort_col))
+SELECT coalesce(o.dt, f.dt) AS dt, coalesce(o.sort_col, f.sort_col) AS sort_col, coalesce(o.value, f.value) AS value,
+       CASE WHEN o.dt IS NULL THEN 'added' WHEN f.dt IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.count AS old_count, o.rnk AS old_rnk, f.count AS new_count, f.rnk AS new_rnk
+FROM old o FULL OUTER JOIN fresh f ON o.dt = f.dt AND o.sort_col = f.sort_col AND o.value = f.value
+WHERE o.count IS DISTINCT FROM f.count OR o.rnk IS DISTINCT FROM f.rnk
+"""
+REQUEST_ARCHIVE_SQL = _with_parsed(f"SELECT DISTINCT file_name, line_no, {REQUEST_FIELDS} FROM valid")

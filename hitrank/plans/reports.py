@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitrank import REQUEST_COLUMNS
-from hitrank.operators import heavy, parsing, quality, ranking, summaries
+from hitrank.operators import heavy, parsing, quality, ranking, summaries, visits
 from hitrank.plans.options import configured_rankings, option_problems
 from hitrank.sources import spread_to_cores
 
@@ -147,6 +147,16 @@ def approx_daily_heavy_urls(spark: SparkSession, tables_dir: str, share: float =
     return heavy.daily_heavy_hitters(_valid(spark, tables_dir), "url", share)
 
 
+def daily_audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different visitors per day, and how many of them are new."""
+    return visits.daily_audience(_valid(spark, tables_dir))
+
+
+def ranking_refresh_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """What storing the top ``n`` of ``log_lines`` would change in ``ranking_store``."""
+    return summaries.ranking_changes(table(spark, tables_dir, "ranking_store"), union_rankings(spark, tables_dir, n))
+
+
 def check_stored_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense-rank consistency of each stored day and dimension of ``ranking_store``."""
     return summaries.check_stored_rankings(table(spark, tables_dir, "ranking_store"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from hitrank.plans import report_sql, reports
+from hitrank.plans import archive, report_sql, reports
 from tests.conftest import assert_same_bag
 
 REPORTS = {
@@ -35,6 +35,9 @@ REPORTS = {
     "approx_daily_heavy_visitors": (reports.approx_daily_heavy_visitors, report_sql.APPROX_DAILY_HEAVY_VISITORS_SQL),
     "approx_daily_heavy_urls": (reports.approx_daily_heavy_urls, report_sql.APPROX_DAILY_HEAVY_URLS_SQL),
     "check_stored_rankings": (reports.check_stored_rankings, report_sql.CHECK_STORED_RANKINGS_SQL),
+    "daily_audience_report": (reports.daily_audience_report, report_sql.DAILY_AUDIENCE_REPORT_SQL),
+    "ranking_refresh_preview": (reports.ranking_refresh_preview, report_sql.RANKING_REFRESH_PREVIEW_SQL),
+    "request_archive": (archive.request_archive, report_sql.REQUEST_ARCHIVE_SQL),
 }
 
 
