@@ -1,12 +1,14 @@
 """Keep one of each line that repeats, exactly or nearly, across a collection.
 
-Lines are normalised (lower case, single spaces) and each different one gets
-a SimHash over its words.  Lines whose fingerprints are within a few bits
-share a block and so meet in a group.  There their edit similarity is taken,
-and similar lines are linked.  Of each connected set of lines, and of each
-line that only has exact copies, the first occurrence stays.
-
-Texts of lines travel only if another fingerprint is near.
+Lines are normalised (lower case, single spaces).  Each line has marks: the
+smallest hashes among its strings of a few letters, more letters for longer
+lines.  Similar lines have marks in common, so lines meet in a group for each
+mark.  There their edit similarity is taken, and similar lines are linked.
+Of each connected set of lines, and of each line that only has exact copies,
+the first occurrence stays.
+
+Texts of lines travel only if another line of about their length has a mark
+of theirs, and once for all marks that the same lines share.
 """
 
 from __future__ import annotations
@@ -19,14 +21,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitrank.llm.batches import slices, utf8
-from hitrank.llm.hamming import BITS, GROUP_KEYS, close_pairs, deal_groups, whole_groups
+from hitrank.llm.batches import slices
+from hitrank.llm.hamming import GROUP_KEYS, GROUP_ROWS, whole_groups
 from hitrank.llm.links import connected_components, merge_labels
-from hitrank.llm.simhash import HASH_SEED, RUN, bit_counts, majority, simhash
 from hitrank.plans.workspace import shared_folder
 
 SIMILARITY = 0.8
-MAX_BITS = 3
+# Lines from so many letters on are marked by strings of so many letters.
+STRING_LETTERS = {0: 2, 10: 3, 20: 6, 48: 12, 160: 24}
+# Enough for every string of a line under 20 letters.
+MARKS = 18
+# Letters whose strings are hashed at a time.
+LETTERS_AT_ONCE = 1 << 20
+# Letters are counted in so many classes before an edit distance is taken.
+LETTER_CLASSES = 32
 
 
 def normal_lines(text: str) -> list[str]:
@@ -38,34 +46,54 @@ def _key(line: str) -> int:
     return xxhash.xxh64_intdigest(line) - (1 << 63)
 
 
-def line_prints(lines: list[str]) -> np.ndarray:
-    """The SimHash of each line, none blank, over its different words.
-
-    A word counts once, so that a sign between all words can't outweigh them.
-    """
-    words = [dict.fromkeys(line.encode().split()) for line in lines]
-    sizes = np.array([len(found) for found in words], np.int64)
-    prints, short = np.zeros(len(lines), np.uint64), np.flatnonzero(sizes <= RUN)
-    for at in np.flatnonzero(sizes > RUN):
-        prints[at] = simhash(list(words[at]), 1)
-    if len(short):
-        digests = b"".join([xxhash.xxh64_digest(word, HASH_SEED) for at in short.tolist() for word in words[at]])
-        hashes = np.frombuffer(digests, ">u8").astype(np.uint64)
-        starts = np.cumsum(sizes[short]) - sizes[short]
-        prints[short] = majority(bit_counts(hashes, starts), sizes[short])
-    return prints
-
-
-def edit_distance(a: str, b: str) -> int:
+def _both(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of two hashes, for all pairs at once."""
+    found = (a ^ a >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + b
+    found = (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return found ^ found >> np.uint64(29)
+
+
+def _string_hashes(text: str) -> dict[int, np.ndarray]:
+    """By length, the hashes of all strings in a text."""
+    one = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    found = {2: _both(one[:-1], one[1:])}
+    found[3] = _both(found[2][:-1], one[2:])
+    for size in (3, 6, 12):
+        found[2 * size] = _both(found[size][:-size], found[size][size:])
+    return found
+
+
+def line_marks(lines: list[str], similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of a line and its marks; a line near the next length class has marks of both."""
+    begins = list(STRING_LETTERS)
+    classes = list(zip(begins, [*begins[1:], float("inf")], STRING_LETTERS.values(), strict=True))
+    start = 0
+    while start < len(lines):
+        end, size = start + 1, len(lines[start])
+        while end < len(lines) and size + len(lines[end]) <= LETTERS_AT_ONCE:
+            size += len(lines[end])
+            end += 1
+        hashes, at = _string_hashes("".join(lines[start:end])), 0
+        for number in range(start, end):
+            letters = len(lines[number])
+            for low, high, length in classes:
+                if similarity * low <= letters < high and letters >= length:
+                    yield number, np.unique(hashes[length][at : at + letters - length + 1])[:MARKS]
+            at += letters
+        start = end
+
+
+def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     """How many letters to insert, delete or replace to turn ``a`` into ``b``.
 
-    A whole column of the distance table is kept as bits of two numbers.
+    A whole column of the distance table is kept as bits of two numbers.  Once
+    the distance is sure to be over ``most``, some number over it is returned.
     """
-    start, most = 0, min(len(a), len(b))
-    while start < most and a[start] == b[start]:
+    start, shorter = 0, min(len(a), len(b))
+    while start < shorter and a[start] == b[start]:
         start += 1
     end = 0
-    while end < most - start and a[-1 - end] == b[-1 - end]:
+    while end < shorter - start and a[-1 - end] == b[-1 - end]:
         end += 1
     a, b = a[start : len(a) - end], b[start : len(b) - end]
     if not a or not b:
@@ -76,11 +104,13 @@ def edit_distance(a: str, b: str) -> int:
     full, distance = (1 << len(a)) - 1, len(a)
     # Where the table grows or falls by one from a row to the next.
     grows, falls = full, 0
-    for letter in b:
+    for left, letter in zip(range(len(b) - 1, -1, -1), b, strict=True):
         same = places.get(letter, 0)
         across = (((same & grows) + grows) ^ grows) | same
         more, less = falls | (full & ~(across | grows)), grows & across
         distance += (more >> len(a) - 1 & 1) - (less >> len(a) - 1 & 1)
+        if distance - left > most:
+            return distance - left
         more, less = more << 1 | 1, less << 1
         grows, falls = full & (less | ~(same | falls | more)), full & more & (same | falls)
     return distance
@@ -90,64 +120,92 @@ def similar(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance is at most ``1 - similarity`` of the longer line."""
     longer = max(len(a), len(b))
     allowed = (1 - similarity) * longer + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b, allowed) <= allowed
+
+
+def similar_groups(texts: list[str], similarity: float) -> np.ndarray:
+    """For each text the first one that similar texts link it to; ``texts`` go from short to long."""
+    labels = np.arange(len(texts))
+    if len(texts) == 2:
+        return labels * (not similar(*texts, similarity))
+    sizes = np.array([len(text) for text in texts])
+    codes = (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) % LETTER_CLASSES for text in texts)
+    counts = np.array([np.bincount(own, minlength=LETTER_CLASSES) for own in codes])
+    for i in range(len(texts) - 1):
+        others = np.arange(i + 1, np.searchsorted(sizes, sizes[i] / similarity + 1e-6, "right"))
+        others = others[labels[others] != labels[i]]
+        # Each edit adds a letter, takes one away, or both.
+        more = counts[others] - counts[i]
+        edits = np.maximum(more.clip(min=0).sum(axis=1), -more.clip(max=0).sum(axis=1))
+        for j in others[edits <= (1 - similarity) * sizes[others] + 1e-9].tolist():
+            if labels[i] != labels[j] and similar(texts[i], texts[j], similarity):
+                merge_labels(labels, np.array([i]), np.array([j]))
+    return labels
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            of, at, lines = [], [], []
+            of, at, keys = [], [], []
             for row, text in enumerate(batch.column(2).to_pylist()):
-                found = [(number, line) for number, line in enumerate(normal_lines(text or "")) if line]
+                found = [(number, _key(line)) for number, line in enumerate(normal_lines(text or "")) if line]
                 of += [row] * len(found)
                 at += [number for number, _ in found]
-                lines += [line for _, line in found]
-            keys = pa.array([_key(line) for line in lines], pa.int64())
+                keys += [key for _, key in found]
             own = [column.take(pa.array(of, pa.int32())) for column in batch.columns[:2]]
-            yield pa.record_batch([*own, pa.array(at, pa.int32()), keys, pa.array(line_prints(lines).view(np.int64))], names)
+            yield pa.record_batch([*own, pa.array(at, pa.int32()), pa.array(keys, pa.int64())], ["doc_id", "doc_key", "line_no", "line_key"])
 
-    names = ["doc_id", "doc_key", "line_no", "line_key", "fingerprint"]
-    return docs.select("doc_id", "doc_key", "text").mapInArrow(run, "doc_id bigint, doc_key bigint, line_no int, line_key bigint, fingerprint bigint")
+    return docs.select("doc_id", "doc_key", "text").mapInArrow(run, "doc_id bigint, doc_key bigint, line_no int, line_key bigint")
 
 
-def _first_meets(value: np.ndarray, turn: np.ndarray, left: np.ndarray, right: np.ndarray, max_bits: int) -> np.ndarray:
-    """Pairs that agree in no earlier block than this group's, so that one group speaks for each pair."""
-    width, differ = BITS // (max_bits + 1), value[left] ^ value[right]
-    first = np.ones(len(left), bool)
-    for back in range(1, max_bits + 1):
-        # Rotated by ``turn``, an earlier block stands at the low end.
-        block = (differ >> np.uint64((back - 1) * width)) & np.uint64((1 << width) - 1)
-        first &= (turn[left] < back * width) | (block != 0)
-    return first
+def _meetings(docs: DataFrame, similarity: float, group_rows: int) -> DataFrame:
+    """The keys of lines that share a mark and are of similar length, with the keys of their group.
 
+    A group with more than ``group_rows`` lines is cut into parts, and every
+    two parts make a group of their own.
+    """
 
-def line_links(lines: DataFrame, docs: DataFrame, similarity: float, max_bits: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lines = list(dict.fromkeys(line for text in batch.column(0).to_pylist() for line in normal_lines(text or "") if line))
+            found = list(line_marks(lines, similarity))
+            if found:
+                of = np.repeat([number for number, _ in found], [len(marks) for _, marks in found])
+                keys, sizes = np.array([_key(line) for line in lines]), np.array([len(line) for line in lines], np.int32)
+                marks = np.concatenate([marks for _, marks in found]).view(np.int64)
+                yield pa.record_batch([pa.array(marks), pa.array(sizes[of]), pa.array(keys[of])], ["mark", "size", "line_key"])
+
+    marks = docs.select("text").mapInArrow(run, "mark bigint, size int, line_key bigint")
+    groups = marks.groupBy("mark").agg(F.sort_array(F.collect_set(F.struct("size", "line_key"))).alias("all")).where(F.size("all") > 1)
+
+    def has_partner(line, at):
+        before, after = F.get("all", at - 1)["size"], F.get("all", at + 1)["size"]
+        return F.coalesce(before >= similarity * line["size"] - 1e-6, F.lit(False)) | F.coalesce(line["size"] >= similarity * after - 1e-6, F.lit(False))
+
+    groups = groups.select(F.filter("all", has_partner)["line_key"].alias("keys")).where(F.size("keys") > 1)
+    groups = groups.select(F.xxhash64("keys").alias("node"), "keys").dropDuplicates(["node"])
+    parts = F.ceil(F.size("keys") / group_rows).cast("int")
+    rows = groups.select("node", parts.alias("parts"), F.explode("keys").alias("line_key"))
+    part = F.pmod(F.xxhash64("line_key"), F.col("parts")).cast("int")
+    rows = rows.select("node", "line_key", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return rows.select(F.lit(0).alias("turn"), "node", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "line_key")
+
+
+def line_links(lines: DataFrame, docs: DataFrame, similarity: float, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links ``a``, ``b`` between the keys of similar lines.
 
-    ``lines`` has each different line once: ``line_key``, ``fingerprint`` and
-    ``first``, where it stands.
+    ``lines`` has each different line once: ``line_key`` and ``first``, where
+    it stands.
     """
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts, ends in whole_groups(batches):
-            value, turn = rows.column("value").to_numpy().view(np.uint64), rows.column("turn").to_numpy()
-            near = np.zeros(len(value), bool)
-            for left, right in close_pairs(value, starts, ends, max_bits):
-                first = _first_meets(value, turn, left, right, max_bits)
-                near[left[first]] = near[right[first]] = True
-            yield from rows.filter(pa.array(near)).combine_chunks().to_batches()
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts, ends in whole_groups(batches):
-            value, turn = rows.column("value").to_numpy().view(np.uint64), rows.column("turn").to_numpy()
-            keys, texts, own = rows.column("line_key").to_numpy(), rows.column("line"), np.arange(len(value))
-            labels = own.copy()
-            for left, right in close_pairs(value, starts, ends, max_bits):
-                first = _first_meets(value, turn, left, right, max_bits) & (labels[left] != labels[right])
-                for i, j in zip(left[first], right[first], strict=True):
-                    if labels[i] != labels[j] and similar(texts[i].as_py(), texts[j].as_py(), similarity):
-                        merge_labels(labels, np.array([i]), np.array([j]))
-            linked = np.flatnonzero(labels != own)
+            keys, texts = rows.column("line_key").to_numpy(), rows.column("line")
+            labels = np.arange(len(keys))
+            for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+                if end - start > 1:
+                    labels[start:end] = start + similar_groups(texts.slice(start, end - start).to_pylist(), similarity)
+            linked = np.flatnonzero(labels != np.arange(len(keys)))
             yield pa.record_batch([pa.array(keys[linked]), pa.array(keys[labels[linked]])], ["a", "b"])
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,18 +217,16 @@ def line_links(lines: DataFrame, docs: DataFrame, similarity: float, max_bits: i
                 keys += [_key(lines[number]) for number in wanted]
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["line_key", "line"])
 
-    keys = ", ".join(f"{name} {'bigint' if name == 'node' else 'int'}" for name in GROUP_KEYS)
-    dealt = deal_groups(lines.select("fingerprint", "line_key"), max_bits)
-    near = dealt.mapInArrow(meet, f"{keys}, value bigint, line_key bigint").checkpoint()
+    near = _meetings(docs, similarity, group_rows).checkpoint()
     places = lines.join(near.select("line_key").distinct(), "line_key", "left_semi")
     places = places.groupBy("first.doc_key").agg(F.collect_list("first.line_no").alias("wanted"))
     sources = docs.select("doc_key", "text").join(places, "doc_key").select("text", "wanted")
     texts = sources.mapInArrow(texts_of, "line_key bigint, line string").dropDuplicates(["line_key"])
-    groups = near.join(texts, "line_key").repartition(*GROUP_KEYS).sortWithinPartitions(*GROUP_KEYS, "value")
-    return groups.mapInArrow(compare, "a bigint, b bigint")
+    groups = near.join(texts, "line_key").withColumn("size", F.length("line")).repartition(*GROUP_KEYS)
+    return groups.sortWithinPartitions(*GROUP_KEYS, "size").mapInArrow(compare, "a bigint, b bigint")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bits: int = MAX_BITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     Documents are taken in order of ``doc_id``, nulls first, then of a hash
@@ -185,9 +241,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bit
     keyed = named.withColumn("doc_key", F.xxhash64("doc_id", "text"))
     found = _occurrences(keyed).checkpoint()
     place = F.struct("doc_id", "doc_key", "line_no")
-    lines = found.groupBy("line_key").agg(F.first("fingerprint").alias("fingerprint"), F.min(place).alias("first"), F.count("*").alias("n"))
+    lines = found.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     lines = lines.checkpoint()
-    groups = connected_components(line_links(lines, keyed, similarity, max_bits)).withColumnRenamed("id", "line_key")
+    groups = connected_components(line_links(lines, keyed, similarity)).withColumnRenamed("id", "line_key")
     linked = lines.join(groups, "line_key").groupBy("component").agg(F.min("first").alias("kept"))
     kept = lines.join(groups.join(linked, "component"), "line_key", "left").select("line_key", "n", "first", "kept")
     kept = kept.where((F.col("n") > 1) | F.col("kept").isNotNull()).select("line_key", F.coalesce("kept", "first").alias("kept"))

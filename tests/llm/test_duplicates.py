@@ -10,6 +10,7 @@ import xxhash
 
 from hitrank.llm import line_dedup, passage_dedup, simhash
 from hitrank.llm.links import connected_components
+from tests.llm.conftest import DOCS, WORDS
 
 
 def _groups(size, linked):
@@ -68,8 +69,7 @@ def test_repeated_lines(docs, no_docs, odd_texts):
             if line:
                 places.setdefault(line, []).append((i, number))
     lines = list(places)
-    prints = line_dedup.line_prints(lines).tolist()
-    names = _groups(len(lines), lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 3 and line_dedup.similar(lines[i], lines[j], 0.8))
+    names = _groups(len(lines), lambda i, j: line_dedup.similar(lines[i], lines[j], 0.8))
     kept = {places[lines[name]][0] for name in names}
     filled = {place for found in places.values() for place in found}
     for row in line_dedup.drop_repeated_lines(docs).collect():
@@ -85,6 +85,20 @@ def test_repeated_lines(docs, no_docs, odd_texts):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_with_changed_words_are_repeats(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(200):
+        words = rng.choices(WORDS, k=rng.randrange(8, 60))
+        changed = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 8):
+            changed[at] = rng.choice(WORDS)
+        rows += [(2 * i, " ".join(words), None, None), (2 * i + 1, " ".join(changed), None, None)]
+    want = {b[0] for a, b in zip(rows[::2], rows[1::2], strict=True) if line_dedup.similar(a[1], b[1], 0.8)}
+    found = {row["doc_id"] for row in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).where("n_dropped = 1").collect()}
+    assert found == want and len(want) > 150
+
+
 def test_edit_distance():
     rng = random.Random(1)
 
@@ -99,6 +113,7 @@ def test_edit_distance():
     for _ in range(500):
         a, b = ("".join(rng.choices("abc", k=rng.randrange(12))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == slow(a, b)
+        assert all((line_dedup.edit_distance(a, b, most) <= most) == (slow(a, b) <= most) for most in range(6))
 
 
 @pytest.mark.parametrize("length", [7, 50])
