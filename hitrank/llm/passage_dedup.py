@@ -7,7 +7,8 @@ hash among the short strings inside it.  Equal strings have equal anchors, so
 1. anchors that only one document has are put aside;
 2. around each of the others, the run of strings that share it is sent to the
    task for that anchor, where a Burrows-Wheeler transform finds equal strings
-   and the first document of each;
+   and the first document of each.  An anchor with very many runs, such as a
+   common phrase, is no group: each of its strings goes to its own;
 3. the answers go back to the documents, which drop the covered bytes.
 
 Documents travel in compressed slices.  A slice asks once for a run that many
@@ -35,6 +36,8 @@ ANCHOR_BYTES = 20
 SLICE_BYTES = 1 << 23
 # Bytes of runs that one transform takes.
 RUN_BYTES = 1 << 20
+# An anchor that occurs more often has a group for each of its strings.
+MOST_RUNS = 30_000
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -109,16 +112,18 @@ def _slice_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "slice bigint, documents binary")
 
 
-def _repeated_anchors(packed: DataFrame, length: int, groups: int) -> DataFrame:
-    """The anchors of each slice that at least two documents have."""
+def _repeated_anchors(packed: DataFrame, length: int, groups: int, most_runs: int) -> DataFrame:
+    """The anchors of each slice that at least two documents have, and which of them occur over ``most_runs`` times."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            own = [np.unique(anchors(text, length)[0]) for _, text in _documents(batch.column(1)[0].as_py())]
+            own, uses = zip(*(np.unique(anchors(text, length)[0], return_counts=True) for _, text in _documents(batch.column(1)[0].as_py())), strict=True)
             found, counts = np.unique(np.concatenate(own), return_counts=True)
+            times, again = counts.copy(), np.concatenate(uses) - 1
+            np.add.at(times, np.searchsorted(found, np.concatenate(own)[again > 0]), again[again > 0])
             group = (found % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
-            found, counts, cuts = found[order], counts[order] > 1, np.searchsorted(group[order], np.arange(groups + 1)).tolist()
+            found, counts, times, cuts = found[order], counts[order] > 1, times[order].astype(np.uint32), np.searchsorted(group[order], np.arange(groups + 1)).tolist()
             parts = [(number, a, b) for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
             yield pa.record_batch(
                 [
@@ -126,8 +131,9 @@ def _repeated_anchors(packed: DataFrame, length: int, groups: int) -> DataFrame:
                     pa.array([batch.column(0)[0].as_py()] * len(parts), pa.int64()),
                     pa.array([found[a:b].tobytes() for _, a, b in parts], pa.binary()),
                     pa.array([np.packbits(counts[a:b]).tobytes() for _, a, b in parts], pa.binary()),
+                    pa.array([times[a:b].tobytes() for _, a, b in parts], pa.binary()),
                 ],
-                ["group", "slice", "anchors", "twice"],
+                ["group", "slice", "anchors", "twice", "times"],
             )
 
     def repeats(rows: pa.Table) -> pa.Table:
@@ -135,21 +141,43 @@ def _repeated_anchors(packed: DataFrame, length: int, groups: int) -> DataFrame:
         twice = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)) for own, bits in zip(found, rows.column("twice").to_pylist(), strict=True)]
         _, which, uses = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
         often = np.bincount(which, np.concatenate(twice)) + uses > 1
-        marks = np.split(often[which], np.cumsum([len(own) for own in found])[:-1])
-        kept = [own[mark].tobytes() for own, mark in zip(found, marks, strict=True)]
-        return pa.table({"slice": rows.column("slice"), "anchors": pa.array(kept, pa.binary())})
+        times = np.bincount(which, np.frombuffer(b"".join(rows.column("times").to_pylist()), np.uint32))
+        cuts = np.cumsum([len(own) for own in found])[:-1]
 
-    spread_out = packed.mapInArrow(spread, "group bigint, slice bigint, anchors binary, twice binary")
-    return spread_out.groupBy("group").applyInArrow(repeats, "slice bigint, anchors binary")
+        def marked(marks: np.ndarray) -> pa.Array:
+            return pa.array([own[mark].tobytes() for own, mark in zip(found, np.split(marks[which], cuts), strict=True)], pa.binary())
 
+        return pa.table({"slice": rows.column("slice"), "anchors": marked(often), "common": marked(often & (times > most_runs))})
 
-def _runs(text: bytes, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The runs of a text whose anchor is in the sorted array ``wanted``: anchors, starts and bytes."""
+    spread_out = packed.mapInArrow(spread, "group bigint, slice bigint, anchors binary, twice binary, times binary")
+    return spread_out.groupBy("group").applyInArrow(repeats, "slice bigint, anchors binary, common binary")
+
+
+def _runs(text: bytes, wanted: np.ndarray, common: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The runs of a text whose anchor is in the sorted array ``wanted``: anchors, starts and bytes.
+
+    Where the anchor is also in ``common``, each string is a run of its own.
+    """
     found, starts = anchors(text, length)
-    at = np.searchsorted(wanted, found).clip(max=max(len(wanted) - 1, 0))
-    own = np.flatnonzero(wanted[at] == found) if len(wanted) else np.empty(0, np.int64)
-    begins, ends = starts[own], starts[own + 1] + length - 1
-    return found[own], begins, [text[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+    own = np.flatnonzero(_among(found, wanted))
+    found, begins, ends = found[own], starts[own], starts[own + 1]
+    if len(common) and (apart := _among(found, common)).any():
+        sizes = np.where(apart, ends - begins, 1)
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ends = np.where(np.repeat(apart, sizes), np.repeat(begins, sizes) + place + 1, np.repeat(ends, sizes))
+        found, begins = np.repeat(found, sizes), np.repeat(begins, sizes) + place
+    return found, begins, [text[a:b] for a, b in zip(begins.tolist(), (ends + length - 1).tolist(), strict=True)]
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.searchsorted(known, values).clip(max=len(known) - 1)] == values
+
+
+def _run_key(run: bytes) -> int:
+    return xxhash.xxh64_intdigest(run) - (1 << 63)
 
 
 def _joined(parts: list[bytes]) -> np.ndarray:
@@ -160,25 +188,30 @@ def _ask(packed: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
     """Each different run of a slice once, with the first and last document that has it."""
 
     def ask(documents: pa.Table, known: pa.Table) -> pa.Table:
-        wanted, runs = _joined(known.column("anchors").to_pylist()), {}
+        wanted, common, runs = _joined(known.column("anchors").to_pylist()), _joined(known.column("common").to_pylist()), {}
         for rows in documents.column("documents").to_pylist():
             for doc_id, text in _documents(rows):
                 order = _order(doc_id)
-                found, _, own = _runs(text, wanted, length)
+                found, _, own = _runs(text, wanted, common, length)
                 for anchor, run in zip(found.view(np.int64).tolist(), own, strict=True):
                     _, first, last = runs.get(run, (0, order, order))
                     runs[run] = anchor, min(first, order), max(last, order)
         columns = list(zip(*runs.values(), strict=True)) or [(), (), ()]
         number = documents.column("slice")[0].as_py() if documents.num_rows else 0
+        own = np.array(columns[0], np.int64)
+        apart = _among(own.view(np.uint64), common)
+        groups = [_run_key(run) if alone else anchor for run, alone, anchor in zip(runs, apart.tolist(), columns[0], strict=True)]
         return pa.table(
             {
                 "slice": pa.array([number] * len(runs), pa.int64()),
                 "run": pa.array(list(runs), pa.binary()),
+                "group": pa.array(groups, pa.int64()),
+                "common": pa.array(apart),
                 **{name: pa.array(column, pa.int64()) for name, column in zip(("anchor", "first", "last"), columns, strict=True)},
             }
         )
 
-    return packed.groupBy("slice").cogroup(repeated.groupBy("slice")).applyInArrow(ask, "slice bigint, run binary, anchor bigint, first bigint, last bigint")
+    return packed.groupBy("slice").cogroup(repeated.groupBy("slice")).applyInArrow(ask, "slice bigint, run binary, group bigint, common boolean, anchor bigint, first bigint, last bigint")
 
 
 def _answer(asked: DataFrame, length: int) -> DataFrame:
@@ -192,18 +225,18 @@ def _answer(asked: DataFrame, length: int) -> DataFrame:
         np.minimum.at(owners, which, first)
         found = first_owners(list(different), owners, length)
         told = [i for i, own in enumerate(which.tolist()) if found[own].min() < last[i]]
-        keys = [xxhash.xxh64_intdigest(texts[i]) - (1 << 63) for i in told]
+        keys = [_run_key(texts[i]) for i in told]
         rows = rows.take(pa.array(told, pa.int64()))
         firsts = pa.array([found[which[i]].tobytes() for i in told], pa.binary())
-        columns = [rows.column("slice").combine_chunks(), rows.column("anchor").combine_chunks(), pa.array(keys, pa.int64()), firsts]
-        return pa.record_batch(columns, ["slice", "anchor", "run_key", "firsts"])
+        own = [rows.column(name).combine_chunks() for name in ("slice", "anchor", "common")]
+        return pa.record_batch([*own, pa.array(keys, pa.int64()), firsts], ["slice", "anchor", "common", "run_key", "firsts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            keys = batch.column("anchor").to_numpy()
+            keys = batch.column("group").to_numpy()
             cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
-            if held and held[-1].column("anchor")[-1].as_py() != keys[0] and size >= RUN_BYTES:
+            if held and held[-1].column("group")[-1].as_py() != keys[0] and size >= RUN_BYTES:
                 yield search(pa.Table.from_batches(held))
                 held, size = [], 0
             ends, begin = np.cumsum([len(run) for run in batch.column("run").to_pylist()]), 0
@@ -216,7 +249,7 @@ def _answer(asked: DataFrame, length: int) -> DataFrame:
         if held:
             yield search(pa.Table.from_batches(held))
 
-    return asked.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "slice bigint, anchor bigint, run_key bigint, firsts binary")
+    return asked.repartition("group").sortWithinPartitions("group").mapInArrow(run, "slice bigint, anchor bigint, common boolean, run_key bigint, firsts binary")
 
 
 def _cut(packed: DataFrame, answers: DataFrame, length: int) -> DataFrame:
@@ -224,13 +257,14 @@ def _cut(packed: DataFrame, answers: DataFrame, length: int) -> DataFrame:
 
     def cut(documents: pa.Table, told: pa.Table) -> pa.Table:
         wanted = np.unique(told.column("anchor").to_numpy().view(np.uint64))
+        common = np.unique(told.filter(told.column("common")).column("anchor").to_numpy().view(np.uint64))
         firsts = dict(zip(told.column("run_key").to_pylist(), told.column("firsts").to_pylist(), strict=True))
         rows = []
         for packed_rows in documents.column("documents").to_pylist():
             for doc_id, text in _documents(packed_rows):
-                _, starts, runs = _runs(text, wanted, length)
+                _, starts, runs = _runs(text, wanted, common, length)
                 edges = np.zeros(len(text) + 1, np.int64)
-                known = [(start, own) for start, run in zip(starts.tolist(), runs, strict=True) if (own := firsts.get(xxhash.xxh64_intdigest(run) - (1 << 63)))]
+                known = [(start, own) for start, run in zip(starts.tolist(), runs, strict=True) if (own := firsts.get(_run_key(run)))]
                 if known:
                     sizes = np.array([len(own) // 8 for _, own in known])
                     places = np.repeat(np.array([start for start, _ in known]) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -247,7 +281,7 @@ def _cut(packed: DataFrame, answers: DataFrame, length: int) -> DataFrame:
     return packed.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(cut, columns)
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST_RUNS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left.
 
     A null text is empty.  A null ``doc_id`` comes before all others.  Rows
@@ -260,5 +294,5 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared_folder(docs.sparkSession)
     packed = _slice_documents(docs).checkpoint()
     # As many groups of anchors as slices: both are of about the same size at every scale.
-    repeated = _repeated_anchors(packed, length, max(1, packed.count()))
+    repeated = _repeated_anchors(packed, length, max(1, packed.count()), most_runs)
     return _cut(packed, _answer(_ask(packed, repeated, length), length), length)

@@ -116,15 +116,27 @@ def test_edit_distance():
         assert all((line_dedup.edit_distance(a, b, most) <= most) == (slow(a, b) <= most) for most in range(6))
 
 
-@pytest.mark.parametrize("length", [7, 50])
-def test_repeated_passages(docs, no_docs, odd_texts, length, monkeypatch):
+def test_a_common_phrase_makes_no_large_group(spark):
+    rng = random.Random(6)
+    phrase = "this phrase is in every one of the texts"
+    texts = [" ".join([*rng.choices(WORDS, k=20), phrase, *rng.choices(WORDS, k=20)]) for _ in range(300)]
+    packed = passage_dedup._slice_documents(spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], DOCS)).checkpoint()
+    asked = passage_dedup._ask(packed, passage_dedup._repeated_anchors(packed, 50, 2, 40), 50)
+    groups: dict[int, set] = {}
+    for row in asked.collect():
+        groups.setdefault(row["group"], set()).add(bytes(row["run"]))
+    assert len(groups) > 300 and max(map(len, groups.values())) <= 40
+
+
+@pytest.mark.parametrize("length,most_runs", [(7, 30_000), (50, 30_000), (50, 3)])
+def test_repeated_passages(docs, no_docs, odd_texts, length, most_runs, monkeypatch):
     monkeypatch.setattr(passage_dedup, "SLICE_BYTES", 9000)
     texts = [(text or "").encode() for text in odd_texts]
     first: dict[bytes, int] = {}
     for i, text in enumerate(texts):
         for at in range(len(text) - length + 1):
             first.setdefault(text[at : at + length], i)
-    found = {row["doc_id"]: row for row in passage_dedup.drop_repeated_passages(docs, length).collect()}
+    found = {row["doc_id"]: row for row in passage_dedup.drop_repeated_passages(docs, length, most_runs).collect()}
     for i, text in enumerate(texts):
         gone = bytearray(len(text))
         for at in range(len(text) - length + 1):
