@@ -1,46 +1,54 @@
 """Score documents by how much more they look like target texts than like the rest.
 
-Two models count the same trigrams of characters over one shared vocabulary:
-one in the target documents, one in all.  Each gives every character a loss,
-given the two before it.  The mean difference of the two losses is the score;
+Two models count the same pairs of neighbouring words over one shared
+vocabulary: one in the target documents, one in all.  Each gives every word a
+loss, given the one before it.  The mean difference of the two losses is the score;
 the lower it is, the more a document looks like the target.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitrank.llm.batches import slices
 from hitrank.plans.workspace import shared_folder
 
-# A character takes 21 bits, so a trigram is exact in 63.
-CHAR_BITS = 21
-# What the shared character frequencies count for beside those after a context.
+# A word is a hash of 32 bits, so a pair of words takes 64.
+WORD_BITS = 32
+# Runs of letters and digits; other signs, and those of scripts without spaces, stand alone.
+WORD = re.compile(r"[^\W\u2e80-\u9fff]+|\S")
+# What the shared word frequencies count for beside those after a context.
 PRIOR = 2.0
 # A larger model is joined to the documents instead of being sent to every task.
 BROADCAST_ROWS = 2_000_000
-# Characters whose trigrams are held as arrays at a time.
+# Characters whose words are held as arrays at a time.
 CHARS_AT_ONCE = 1 << 21
 
 
-def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of all texts in a row, one for each character, and where each text ends.
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word of all texts in a row, with the word before it, and where each text ends.
 
-    Letters count in lower case.  Each text begins as if after two signs of its own.
+    Letters count in lower case.  Each text begins as if after a word of its own.
     """
-    padded = "".join("\x02\x02" + text.lower() for text in texts)
-    codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.int64)
-    grams = codes[:-2] << 2 * CHAR_BITS | codes[1:-1] << CHAR_BITS | codes[2:] if len(codes) > 2 else codes[:0]
-    sizes = np.array([len(text.lower()) for text in texts], np.int64)
-    inside = np.ones(len(grams) + 2, bool)
-    begins = np.cumsum(sizes + 2) - sizes - 2
-    inside[begins], inside[begins + 1] = False, False
-    return grams[inside[2:]], np.cumsum(sizes)
+    ids: dict[str, int] = {"": 0}
+    places, sizes = [], []
+    for text in texts:
+        words = WORD.findall(text.lower())
+        places += [0, *(ids.setdefault(word, len(ids)) for word in words)]
+        sizes.append(len(words))
+    hashes = np.array([xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) for word in ids], np.uint64)
+    codes, ends = hashes[np.array(places, np.int64)], np.cumsum(sizes, dtype=np.int64)
+    inside = np.ones(len(codes), bool)
+    inside[ends - sizes + np.arange(len(texts))] = False
+    after = np.flatnonzero(inside)
+    return (codes[after - 1] << np.uint64(WORD_BITS) | codes[after]).view(np.int64), ends
 
 
 def _parts(texts: list[str]) -> Iterator[list[str]]:
@@ -63,7 +71,7 @@ def _count(docs: DataFrame) -> DataFrame:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for kind in (False, True):
                 for part in _parts([text for text, own in zip(texts, target, strict=True) if own == kind]):
-                    found, counts = np.unique(trigrams(part)[0], return_counts=True)
+                    found, counts = np.unique(word_pairs(part)[0], return_counts=True)
                     yield pa.record_batch([pa.array(found), pa.array(counts * kind), pa.array(counts)], ["gram", "in_target", "in_all"])
 
     grams = docs.mapInArrow(run, "gram bigint, in_target bigint, in_all bigint")
@@ -74,20 +82,20 @@ def fit(docs: DataFrame, target: DataFrame) -> DataFrame:
     """The two models: ``gram``, ``target_loss`` and ``background_loss`` in nats.
 
     ``target`` holds the ``doc_id`` of target documents; nulls and ids that
-    ``docs`` lacks say nothing.  Both models smooth with the character
-    frequencies of all documents, so they know the same characters.
+    ``docs`` lacks say nothing.  Both models smooth with the word
+    frequencies of all documents, so they know the same words.
     """
     shared_folder(docs.sparkSession)
     chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True))
     marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select(F.coalesce("chosen", F.lit(False)).alias("own"), "text")
     counts = _count(marked).checkpoint()
-    last = F.col("gram").bitwiseAND(F.lit((1 << CHAR_BITS) - 1))
-    counts = counts.withColumns({"context": F.shiftright("gram", CHAR_BITS), "char": last})
+    last = F.col("gram").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
+    counts = counts.withColumns({"context": F.shiftrightunsigned("gram", WORD_BITS), "word": last})
     contexts = counts.groupBy("context").agg(F.sum("in_target").alias("target_context"), F.sum("in_all").alias("all_context"))
-    chars = counts.groupBy("char").agg(F.sum("in_all").alias("uses"))
-    total = chars.agg(F.sum("uses").alias("total"))
+    words = counts.groupBy("word").agg(F.sum("in_all").alias("uses"))
+    total = words.agg(F.sum("uses").alias("total"))
     share = PRIOR * F.col("uses") / F.col("total")
-    models = counts.join(contexts, "context").join(chars, "char").join(F.broadcast(total))
+    models = counts.join(contexts, "context").join(words, "word").join(F.broadcast(total))
     return models.select(
         "gram",
         (-F.log((F.col("in_target") + share) / (F.col("target_context") + PRIOR))).alias("target_loss"),
@@ -95,7 +103,7 @@ def fit(docs: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-_SCORES = "doc_id bigint, n_chars bigint, target_loss double, background_loss double"
+_SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double"
 
 
 def _score_in_tasks(docs: DataFrame, models: DataFrame) -> DataFrame:
@@ -107,7 +115,7 @@ def _score_in_tasks(docs: DataFrame, models: DataFrame) -> DataFrame:
         for batch in slices(batches):
             sizes, sums = [], []
             for part in _parts([text or "" for text in batch.column(1).to_pylist()]):
-                grams, ends = trigrams(part)
+                grams, ends = word_pairs(part)
                 at = np.searchsorted(known, grams).clip(max=max(len(known) - 1, 0))
                 totals = [np.concatenate([[0.0], np.cumsum(np.where(known[at] == grams, loss[at], 0.0))]) if len(grams) else np.zeros(1) for loss in losses]
                 starts = np.concatenate([[0], ends[:-1]])
@@ -115,7 +123,7 @@ def _score_in_tasks(docs: DataFrame, models: DataFrame) -> DataFrame:
                 sums.append([total[ends] - total[starts] for total in totals])
             count = np.concatenate(sizes)
             means = [np.concatenate([part[i] for part in sums]) / np.maximum(count, 1) for i in range(2)]
-            yield pa.record_batch([batch.column(0), pa.array(count), *map(pa.array, means)], ["doc_id", "n_chars", "target_loss", "background_loss"])
+            yield pa.record_batch([batch.column(0), pa.array(count), *map(pa.array, means)], ["doc_id", "n_words", "target_loss", "background_loss"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _SCORES)
 
@@ -124,23 +132,23 @@ def _score_by_join(docs: DataFrame, models: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found, counts = np.unique(trigrams([text or ""])[0], return_counts=True)
+                found, counts = np.unique(word_pairs([text or ""])[0], return_counts=True)
                 yield pa.record_batch([pa.array([row] * len(found), pa.int64()), pa.array(found), pa.array(counts)], ["row", "gram", "n"])
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
     used = rows.dropDuplicates(["row"]).select("row", "text").mapInArrow(run, "row bigint, gram bigint, n bigint")
     sums = used.join(models, "gram").groupBy("row").agg(
-        F.sum("n").alias("n_chars"),
+        F.sum("n").alias("n_words"),
         (F.sum(F.col("n") * F.col("target_loss")) / F.sum("n")).alias("target_loss"),
         (F.sum(F.col("n") * F.col("background_loss")) / F.sum("n")).alias("background_loss"),
     )
-    return rows.select("doc_id", "row").join(sums, "row", "left").drop("row").na.fill(0, ["n_chars", "target_loss", "background_loss"])
+    return rows.select("doc_id", "row").join(sums, "row", "left").drop("row").na.fill(0, ["n_words", "target_loss", "background_loss"])
 
 
 def score(docs: DataFrame, target: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row per row of ``docs``: both mean losses and their ``difference``, target less background.
 
-    A null or empty text has no characters and the difference 0.  Without
+    A null or empty text has no words and the difference 0.  Without
     target documents every text is equally unlike them.  Repeated rows count
     and are scored as often as they stand.
     """

@@ -70,6 +70,17 @@ def test_scores_tell_held_out_target_texts_apart(spark, docs, no_docs):
     assert language_model.score(no_docs, target).count() == 0
 
 
+def test_scores_see_the_order_of_words(spark):
+    # Both kinds of text have the same words, but pairs of them in opposite order.
+    rng = random.Random(10)
+    pairs = [rng.sample(WORDS, 2) for _ in range(20)]
+    rows = [(i, " ".join(" ".join(pair[:: 1 if i % 2 else -1]) for pair in rng.choices(pairs, k=40)), None, None) for i in range(200)]
+    texts, target = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i,) for i in range(1, 100, 2)], "doc_id bigint")
+    for rows_sent in (0, 1_000_000):
+        scores = {row["doc_id"]: row["difference"] for row in language_model.score(texts, target, rows_sent).collect()}
+        assert max(scores[i] for i in range(101, 200, 2)) + 0.3 < min(scores[i] for i in range(100, 200, 2))
+
+
 def test_licences_match_whatever_their_typing(spark, docs, no_docs):
     known = spark.createDataFrame(list(LICENCE_TEXTS.items()), "licence_id string, text string")
     mit = LICENCE_TEXTS["MIT"]
