@@ -28,6 +28,14 @@ def test_quality_rules_reject_outliers_and_keep_prose(spark, docs, no_docs):
     assert quality.judge(no_docs).count() == 0
 
 
+def test_a_small_source_is_judged_by_its_own_usual_text(spark):
+    rng = random.Random(11)
+    rows = [(i, _prose(rng, rng.randrange(25, 300)), "en", f"web {i % 4}") for i in range(400)]
+    rows += [(1000 + i, _prose(rng, rng.randrange(50, 200)).replace(" ", " | "), "en", "tables") for i in range(60)]
+    found = quality.judge(spark.createDataFrame(rows, DOCS)).where("not kept and not base_failed")
+    assert not found.count()
+
+
 def _runs(text):
     words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
     return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
