@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.llm import bpe, decontamination, language_model, line_dedup, passage_dedup, quality, simhash, token_store
+from hitrank.llm import bpe, decontamination, language_model, line_dedup, passage_dedup, quality, quality_classifier, simhash, token_store
 from hitrank.plans.workspace import fresh_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -72,3 +72,15 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document scored for likeness to those labelled good and not toxic."""
     labels = _table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
     return language_model.score(_table(spark, tables_dir, "documents"), labels)
+
+
+def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document scored for quality by a classifier that has never seen the labels of a third of them.
+
+    ``held_out`` marks that third, by which the classifier can be judged.
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    known = docs.where(~held_out).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    found = quality_classifier.fit(known).score(docs)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
