@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitrank.llm.vectors import matrix
 from hitrank.plans.workspace import fresh_path
 
 # Anchors sent to the tasks at a time, on average.

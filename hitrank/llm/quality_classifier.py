@@ -27,8 +27,10 @@ LENGTHS = (1, 2, 3, 4)
 HASH_BITS = 18
 # Bytes of a text whose n-grams are held at a time.
 BYTES_AT_ONCE = 1 << 18
-# Texts of each label to which the linear model is fitted, at most; the ratios always come from all.
+# Texts of each label to which the linear model is fitted, at most; the ratios come from all rows given.
 FIT_ROWS = 5_000
+# Labels of each kind that ``draw_labels`` takes, on average at most.
+DRAWN_LABELS = 20_000
 # Weight of the hinge loss against the size of the model, and rounds over all texts.
 COST, ROUNDS = 1.0, 20
 # Added to every count, so that an unseen n-gram has a ratio.
@@ -121,6 +123,19 @@ class TextClassifier:
         return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, score double, predicted int")
 
 
+def draw_labels(labels: DataFrame, rows: int = DRAWN_LABELS) -> DataFrame:
+    """About ``rows`` rows of ``labels`` (``doc_id``, ``label``) for each label 0 and 1, or all if there are fewer.
+
+    Rows are drawn by a hash of ``doc_id``, always the same.  What is drawn is
+    small however many labels there are, so it can be sent to where the texts
+    lie instead of moving all texts for a join.  Null ids are left out.
+    """
+    rows_of = {row["label"]: row["count"] for row in labels.where("doc_id is not null and label in (0, 1)").groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, rows / rows_of.get(1, 1)).when(F.col("label") == 0, rows / rows_of.get(0, 1))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
+    return labels.where("doc_id is not null").where(draw < share)
+
+
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> TextClassifier:
     """Fit a classifier to ``labelled``: ``text`` and ``label``, 0 or 1.
 

@@ -81,6 +81,7 @@ def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    known = docs.where(~held_out).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    drawn = quality_classifier.draw_labels(labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     found = quality_classifier.fit(known).score(docs)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")

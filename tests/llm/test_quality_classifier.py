@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hitrank.llm import quality_classifier
-from hitrank.llm.quality_classifier import dual_coordinate_descent, fit, ngrams
+from hitrank.llm.quality_classifier import draw_labels, dual_coordinate_descent, fit, ngrams
 from tests.llm.conftest import WORDS
 
 SPOILT = [
@@ -54,6 +54,14 @@ def test_without_two_labels(spark, docs, labels, score):
     assert fit(known).score(docs).first()["score"] == pytest.approx(score, abs=1e-6)
 
 
+def test_drawn_labels_are_few_of_each_kind(spark):
+    rows = [(i, int(i % 10 > 0)) for i in range(20_000)] + [(None, 1), (-1, None), (-2, 7)]
+    labels = spark.createDataFrame(rows, "doc_id bigint, label int")
+    counts = {row["label"]: row["count"] for row in draw_labels(labels, 3000).groupBy("label").count().collect()}
+    assert counts[0] == 2000 and 2700 < counts[1] < 3300 and len(counts) == 2
+    assert draw_labels(labels.limit(0)).count() == 0
+
+
 def test_few_texts_are_fitted_but_all_are_counted(spark):
     rows = made_up(3, 400)
     model = fit(spark.createDataFrame(rows, "text string, label int"), fit_rows=30)
