@@ -83,8 +83,8 @@ def count_levels(tallies: DataFrame, n: int | None = None) -> DataFrame:
     return ranked
 
 
-def part_of_count() -> Column:
-    """The part, of ``COUNT_PARTS``, in which a value meets the rank of its count."""
+def part_of_value() -> Column:
+    """The part, of ``COUNT_PARTS``, in which a value meets what it shares with many others, such as the rank of its count."""
     return F.pmod(F.xxhash64("value"), F.lit(COUNT_PARTS)).cast("int")
 
 
@@ -123,7 +123,7 @@ def rank_tallies(tallies: DataFrame, n: int | None = None) -> DataFrame:
         tallies["dt"].eqNullSafe(levels["_dt"])
         & tallies["sort_col"].eqNullSafe(levels["_sc"])
         & tallies["count"].eqNullSafe(levels["_c"])
-        & (part_of_count() == levels["_part"])
+        & (part_of_value() == levels["_part"])
     )
     return tallies.join(levels, on).select(*RANKING_COLUMNS)
 

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitrank.operators.ranking import every_part, part_of_count
+from hitrank.operators.ranking import every_part, part_of_value
 
 
 def file_parse_summary(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def check_stored_rankings(rankings: DataFrame) -> DataFrame:
     levels = rankings.where(F.col("count").isNotNull()).select("dt", "sort_col", "count").distinct()
     order = Window.partitionBy("dt", "sort_col").orderBy(F.col("count").desc())
     levels = levels.withColumn("_dense", F.dense_rank().over(order)).withColumn("_part", every_part())
-    checked = rankings.withColumn("_part", part_of_count()).join(levels, ["dt", "sort_col", "count", "_part"], "left")
+    checked = rankings.withColumn("_part", part_of_value()).join(levels, ["dt", "sort_col", "count", "_part"], "left")
     per_value = checked.groupBy("dt", "sort_col", "value").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count(F.when(F.col("rnk").isNull() | F.col("_dense").isNull() | (F.col("rnk") != F.col("_dense")), 1)).alias("_bad"),
@@ -90,3 +90,10 @@ def ranking_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     same = F.col("old_count").eqNullSafe(F.col("new_count")) & F.col("old_rnk").eqNullSafe(F.col("new_rnk"))
     change = F.when(F.col("old_count").isNull(), "added").when(F.col("new_count").isNull(), "removed").otherwise("changed")
     return both.where(~same).select(*keys, change.alias("change"), *numbers)
+
+
+def partition_balance(parsed: DataFrame, partitions: int) -> DataFrame:
+    """``partition, lines``: how many lines each of ``partitions`` tasks parses, also those without any."""
+    counted = parsed.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("lines"))
+    every = parsed.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition"), F.lit(0).cast("bigint").alias("lines"))
+    return counted.unionByName(every).groupBy("partition").agg(F.sum("lines").alias("lines"))

@@ -185,3 +185,96 @@ FROM old o FULL OUTER JOIN fresh f ON o.dt = f.dt AND o.sort_col = f.sort_col AN
 WHERE o.count IS DISTINCT FROM f.count OR o.rnk IS DISTINCT FROM f.rnk
 """
 REQUEST_ARCHIVE_SQL = _with_parsed(f"SELECT DISTINCT file_name, line_no, {REQUEST_FIELDS} FROM valid")
+
+VISITOR_SESSIONS_SQL = _with_parsed(
+    r"""
+    , timed AS (
+      SELECT visitor, dt + to_hours(k.h::INT) + to_minutes(k.m::INT) + to_seconds(k.s::INT)
+                      - (k.sign || '1')::INT * (to_hours(k.oh::INT) + to_minutes(k.om::INT)) AS instant
+      FROM (SELECT *, regexp_extract(d_time,
+              '\A[^:]*:([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]) ([+-])([01][0-9]|2[0-3])([0-5][0-9])\z',
+              ['h', 'm', 's', 'sign', 'oh', 'om']) AS k FROM valid)
+      WHERE k.sign != ''
+    ),
+    marked AS (SELECT *, instant <= lag(instant) OVER (PARTITION BY visitor ORDER BY instant) + INTERVAL 30 MINUTE AS same FROM timed),
+    numbered AS (SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (
+      PARTITION BY visitor ORDER BY instant ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM marked)
+    SELECT visitor, min(instant) AS started_at, max(instant) AS ended_at, count(*) AS hits FROM numbered GROUP BY visitor, visit
+    """
+)
+BUSY_URL_FOLDERS_SQL = _with_parsed(
+    r"""
+    , paths AS (SELECT dt, split_part(url, '?', 1) AS path FROM valid),
+    starts AS (SELECT dt, unnest(list_transform(generate_series(1, length(path)), lambda i: path[:i])) AS folder FROM paths),
+    counted AS (SELECT dt, folder, count(*) AS hits FROM starts WHERE suffix(folder, '/') GROUP BY ALL),
+    listed AS (SELECT c.* FROM counted c JOIN (SELECT dt, count(*) AS total FROM valid GROUP BY dt) t
+               ON c.dt = t.dt WHERE c.hits * 100 >= t.total)
+    SELECT l.dt, l.folder, l.hits, l.hits - coalesce((
+      SELECT sum(i.hits) FROM listed i WHERE i.dt = l.dt AND starts_with(i.folder, l.folder)
+      AND length(i.folder) - length(replace(i.folder, '/', '')) = length(l.folder) - length(replace(l.folder, '/', '')) + 1
+    ), 0) AS own_hits FROM listed l
+    """
+)
+MALFORMED_LINE_TEMPLATES_SQL = _with_parsed(
+    """
+    , bad AS (SELECT row_number() OVER () AS id, line, string_split(line, ' ') AS words FROM parsed WHERE dt IS NULL),
+    placed AS (SELECT id, line, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM bad),
+    kept AS (
+      SELECT id, line, place, CASE WHEN 5 * count(*) OVER (PARTITION BY size, place, word)
+                                        >= count(*) OVER (PARTITION BY size, place) THEN word ELSE '*' END AS word
+      FROM placed
+    )
+    SELECT template, count(*) AS lines, min(line) AS example
+    FROM (SELECT id, any_value(line) AS line, string_agg(word, ' ' ORDER BY place) AS template FROM kept GROUP BY id)
+    GROUP BY template
+    """
+)
+UNUSUAL_DAILY_HITS_SQL = _with_parsed(
+    """
+    , hits AS (SELECT sort_col, value, dt, count(*) AS count FROM (
+        SELECT dt, 'visitor' AS sort_col, visitor AS value FROM valid UNION ALL SELECT dt, 'url', url FROM valid) GROUP BY ALL),
+    both_sides AS (SELECT h.*, CAST(coalesce(sum(b.count), 0) AS BIGINT) AS before FROM hits h LEFT JOIN hits b
+      ON h.sort_col = b.sort_col AND h.value = b.value AND b.dt BETWEEN h.dt - 7 AND h.dt - 1 GROUP BY ALL)
+    SELECT dt, sort_col, value, count, before FROM both_sides WHERE count >= 10 AND count * 7 >= 3 * before
+    """
+)
+BROKEN_URLS_SQL = _with_parsed(
+    r"""
+    , good AS (SELECT url, max(dt) AS last_ok FROM valid WHERE regexp_full_match(http_status, '[23][0-9][0-9]') GROUP BY url)
+    SELECT url, last_ok, min(dt) AS missing_since, count(*) AS misses, count(DISTINCT visitor) AS visitors
+    FROM valid JOIN good USING (url) WHERE http_status IN ('404', '410') AND dt > last_ok GROUP BY url, last_ok
+    """
+)
+SERVER_TRAFFIC_REPORT_SQL = _with_parsed(
+    r"""
+    SELECT dt, server, count(*) AS requests, count(*) FILTER (WHERE regexp_full_match(http_status, '[45][0-9][0-9]')) AS failed,
+           CAST(sum(CASE WHEN regexp_full_match(data_size, '[0-9]{1,18}') THEN CAST(data_size AS HUGEINT) ELSE 0 END) AS DECIMAL(38, 0)) AS bytes
+    FROM valid LEFT JOIN log_files USING (file_name) GROUP BY dt, server
+    """
+)
+
+ROLLING_WEEK_REPORT_SQL = _with_parsed(
+    """
+    , hits AS (SELECT dt, 'visitor' AS sort_col, visitor AS value FROM valid UNION ALL SELECT dt, 'url', url FROM valid),
+    daily AS (SELECT dt, sort_col, value, count(*) AS count FROM hits GROUP BY ALL),
+    weekly AS (SELECT d.dt, sort_col, value, sum(count) AS count FROM (SELECT DISTINCT dt FROM valid) d
+               JOIN daily h ON h.dt BETWEEN d.dt - 6 AND d.dt GROUP BY ALL)
+    SELECT CAST(count AS BIGINT) AS count, value, CAST(rnk AS INTEGER) AS rnk, dt, sort_col FROM (
+      SELECT *, dense_rank() OVER (PARTITION BY dt, sort_col ORDER BY count DESC) AS rnk FROM weekly
+    ) WHERE rnk <= 3
+    """
+)
+ACTIVE_VISITORS_SQL = _with_parsed(
+    """
+    SELECT d.dt, w.days, count(DISTINCT v.visitor) AS visitors
+    FROM (SELECT DISTINCT dt FROM valid) d, (VALUES (1), (7), (28)) w(days), (SELECT DISTINCT dt, visitor FROM valid) v
+    WHERE v.dt BETWEEN d.dt - (w.days - 1) AND d.dt GROUP BY d.dt, w.days
+    """
+)
+RANKING_PARTITION_INVARIANCE_SQL = f"SELECT *, CAST(6 AS BIGINT) AS runs FROM ({UNION_RANKINGS_SQL})"
+
+# Rankings that also count lines with a quoted referrer and agent at their end.
+RECOVERED_RANKINGS_SQL = _with_parsed(
+    top_n_sql(["visitor", "url"], 3),
+    source="""(SELECT * REPLACE (regexp_replace(line, ' "[^"]*" "[^"]*"$', '') AS line) FROM log_lines)""",
+)

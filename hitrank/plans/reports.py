@@ -8,12 +8,15 @@ thin compositions of the operators, with the defaults a daily report uses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank import REQUEST_COLUMNS
-from hitrank.operators import heavy, parsing, quality, ranking, summaries, visits
+from hitrank import RANKING_COLUMNS, REQUEST_COLUMNS
+from hitrank.operators import folders, heavy, parsing, quality, ranking, site_health, summaries, templates, visits
 from hitrank.plans.options import configured_rankings, option_problems
+from hitrank.plans.workspace import fresh_path, shared_folder
 from hitrank.sources import spread_to_cores
 
 
@@ -127,6 +130,28 @@ def union_rankings(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFram
     return ranking.union_rankings(ranking.daily_top_n(_valid(spark, tables_dir), ["visitor", "url"], n))
 
 
+def ranking_partition_invariance(
+    spark: SparkSession,
+    tables_dir: str,
+    partition_counts: Sequence[int] = (1, 8),
+    time_zones: Sequence[str] = ("America/Los_Angeles", "UTC", "Asia/Kolkata"),
+    n: int = 3,
+) -> DataFrame:
+    """The rows of ``union_rankings`` and in how many runs each came out, one run per partition count and time zone.
+
+    Each run has a session of its own, so the caller's time zone stays as it is.
+    """
+    folder = fresh_path(spark, "ranking-runs")
+    for count in partition_counts:
+        for zone in time_zones:
+            session = spark.newSession()
+            session.conf.set("spark.sql.session.timeZone", zone)
+            lines = table(session, tables_dir, "log_lines").repartition(count, "file_name", "line_no")
+            ranked = ranking.daily_top_n(parsing.valid_requests(parsing.parse_log(lines)), ["visitor", "url"], n)
+            ranked.write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).groupBy(*RANKING_COLUMNS).agg(F.count(F.lit(1)).alias("runs"))
+
+
 def daily_top_methods(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Top ``n`` HTTP methods per day, as written."""
     return ranking.daily_top_n(_valid(spark, tables_dir), "http_method", n)
@@ -152,6 +177,37 @@ def daily_audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.daily_audience(_valid(spark, tables_dir))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of every visitor, separated by more than ``gap_seconds`` without a request."""
+    return visits.visitor_sessions(_valid(spark, tables_dir), gap_seconds)
+
+
+def busy_url_folders(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Folders with at least ``share`` of a day's requests."""
+    return folders.busy_url_folders(_valid(spark, tables_dir), share)
+
+
+def malformed_line_templates(spark: SparkSession, tables_dir: str, share: float = 0.2) -> DataFrame:
+    """Malformed lines grouped by their common wording."""
+    return templates.malformed_line_templates(malformed_lines(spark, tables_dir), share)
+
+
+def unusual_daily_hits(spark: SparkSession, tables_dir: str, factor: float = 3, least: int = 10) -> DataFrame:
+    """Visitors and URLs with at least ``factor`` times the daily hits of the week before."""
+    return site_health.unusual_daily_hits(_valid(spark, tables_dir), factor=factor, least=least)
+
+
+def broken_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that worked once and are now only reported missing."""
+    shared_folder(spark)
+    return site_health.broken_urls(_valid(spark, tables_dir))
+
+
+def server_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and bytes per day and edge server."""
+    return site_health.server_traffic(parsed_log(spark, tables_dir), table(spark, tables_dir, "log_files"))
+
+
 def ranking_refresh_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """What storing the top ``n`` of ``log_lines`` would change in ``ranking_store``."""
     return summaries.ranking_changes(table(spark, tables_dir, "ranking_store"), union_rankings(spark, tables_dir, n))

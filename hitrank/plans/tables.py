@@ -4,13 +4,15 @@ The ranking table is an external Parquet table partitioned by ``(dt,
 sort_col)``, created with the ``partitionOverwriteMode=dynamic`` table option:
 an overwrite then replaces only the partitions present in the new result and
 keeps every other stored day.  The quarantine table is a managed,
-unpartitioned Parquet table of raw lines, replaced whole by each run.
+unpartitioned Parquet table of raw lines, replaced whole by each run.  Reports
+that grow load by load keep a quarantine with one partition for each load.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ RANKING_DDL = (
 RANKING_LAYOUT = [("count", "bigint"), ("value", "string"), ("rnk", "int"), ("dt", "date"), ("sort_col", "string")]
 RANKING_PARTITIONS = ["dt", "sort_col"]
 QUARANTINE_LAYOUT = [("str", "string")]
+LOAD_QUARANTINE_LAYOUT = [("str", "string"), ("load", "string")]
 
 
 def split_table_name(name: str) -> tuple[str | None, str]:
@@ -171,9 +174,33 @@ def write_quarantine(lines: DataFrame, name: str) -> None:
     lines.select("str").write.insertInto(name, overwrite=True)
 
 
-def append_quarantine(lines: DataFrame, name: str) -> None:
-    """Append ``lines`` (column ``str``) to the quarantine table."""
-    lines.select("str").write.insertInto(name, overwrite=False)
+def ensure_load_quarantine(spark: SparkSession, name: str) -> None:
+    """Create the quarantine table that grows load by load when absent, else check it.
+
+    It is a managed Parquet table of malformed lines (``str``) with a partition
+    for each load, so a load that is applied again replaces its own lines.
+    """
+    _ensure_table_database(spark, name)
+    if spark.catalog.tableExists(name):
+        _check_layout(spark, name, LOAD_QUARANTINE_LAYOUT, ["load"])
+        return
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quoted(name)} (`str` STRING COMMENT 'Malformed line, as read', "
+        "`load` STRING COMMENT 'State folder and number of the load') USING parquet PARTITIONED BY (`load`)"
+    )
+
+
+def write_quarantine_part(lines: DataFrame, name: str, part: str) -> None:
+    """Replace partition ``part`` of a quarantine that grows by loads with ``lines``, also when there are none."""
+    lines.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {quoted(name)} PARTITION (`load` = {_sql_string(part)}) SELECT `str` FROM {{lines}}", lines=lines
+    )
+
+
+def replace_quarantined_load(lines: DataFrame, name: str, state: str, load: int) -> None:
+    """Store ``lines`` as the malformed lines of one load; loads of other state folders have parts of their own."""
+    owner = uuid.uuid5(uuid.NAMESPACE_URL, _qualified(lines.sparkSession, state)).hex[:12]
+    write_quarantine_part(lines, name, f"{owner}-{load}")
 
 
 def _day(value: str | _dt.date) -> _dt.date:

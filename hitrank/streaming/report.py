@@ -1,15 +1,11 @@
 """The daily report over a stream of log lines.
 
-Each micro-batch is parsed and aggregated into hit tallies and malformed
-lines.  The tallies go to a tally log partitioned by batch id
-(``hitrank.plans.tally_log``), the malformed lines to a quarantine
-partitioned by batch id, both with dynamic partition overwrite.  A replayed
-batch (after a failure, Spark re-runs the last uncommitted batch) therefore
-replaces its own output instead of adding to it, which together with the
-checkpoint gives each line exactly one count.  No watermark is set: a late
-line of any age updates its day.  After the tallies, the batch re-ranks only
-the ``(dt, sort_col)`` partitions it touched, reading only the days it
-touched, and overwrites them in the ranking table.
+Each micro-batch is one load (see ``hitrank.plans.loads``): it is parsed once,
+its hits are merged into the stored ones, its malformed lines are quarantined,
+and the days it touched are ranked again.  After a failure Spark runs the last
+batch again under the same number, which replaces that load's own output.
+Together with the checkpoint this gives each line exactly one count.  No
+watermark is set: a late line of any age updates its day.
 """
 
 from __future__ import annotations
@@ -17,32 +13,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hitrank.operators.parsing import parse_log
-from hitrank.operators.quality import TooManyMalformedLines
+from hitrank.operators.quality import enforce
 from hitrank.operators.ranking import check_keys
-from hitrank.operators.tallies import expand_counts, hit_tallies, malformed_tallies, request_tallies
-from hitrank.plans.tables import path_exists
+from hitrank.plans.loads import apply_load, finish_load, finished_loads, stored_hits, stored_malformed_count
+from hitrank.plans.tables import ensure_load_quarantine
 from hitrank.plans.workspace import shared_folder
-from hitrank.plans.tally_log import current_tallies, read_tallies, rerank_touched, write_batch_tallies
-
-
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def stored_tallies(spark: SparkSession, state: str) -> DataFrame:
-    """Current hit counts per ``(sort_col, value, dt)`` from all committed batches."""
-    return current_tallies(read_tallies(spark, f"{state}/tallies", "bigint"))
-
-
-def stored_quarantine(spark: SparkSession, state: str) -> DataFrame:
-    """Every malformed line seen on the stream, as ``str``."""
-    schema = "str string, batch bigint"
-    if not path_exists(spark, f"{state}/quarantine"):
-        return spark.createDataFrame([], schema).select("str")
-    return spark.read.schema(schema).parquet(f"{state}/quarantine").select("str")
+    """Current hit counts per ``(sort_col, value, dt)`` from all finished batches."""
+    return stored_hits(spark, state, finished_loads(spark, state))
 
 
 def start_daily_report(
@@ -54,33 +35,28 @@ def start_daily_report(
     keys: Sequence[str] = ("visitor", "url"),
     tolerance: int | None = None,
     trigger: dict | None = None,
+    quarantine_table: str | None = None,
 ):
     """Start the streaming report over ``lines`` (a streaming DataFrame with ``line``).
 
-    ``checkpoint`` keeps the stream's progress and ``state`` its tallies and
-    quarantine.  With ``result_table`` the touched rankings are rewritten after
+    ``checkpoint`` keeps the stream's progress and ``state`` its tallies, and
+    its malformed lines unless ``quarantine_table`` names a table for them
+    (see ``ensure_load_quarantine``).  With ``result_table`` the touched rankings are rewritten after
     every batch.  With ``tolerance``, a batch that brings the running malformed
     count above it fails the query with ``TooManyMalformedLines``; that batch's
     malformed lines are already stored.  Returns the ``StreamingQuery``.
     """
     names = check_keys(list(keys))
     shared_folder(lines.sparkSession)
+    if quarantine_table is not None:
+        ensure_load_quarantine(lines.sparkSession, quarantine_table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = F.lit(batch_id).cast("long").alias("batch")
-        # One parse per batch: the tallies are checkpointed to the shared folder
-        # and both outputs read them from there.
-        tallies = request_tallies(parse_log(batch), names).select("*", tag).checkpoint(eager=True)
-        write_batch_tallies(hit_tallies(tallies), f"{state}/tallies")
-        bad = malformed_tallies(tallies)
-        _overwrite(expand_counts(bad).select(F.col("value").alias("str"), tag), f"{state}/quarantine")
-        if result_table is not None:
-            rerank_touched(spark, f"{state}/tallies", "bigint", [batch_id], result_table, top_n)
+        spark, load = batch.sparkSession, batch_id + 1
+        apply_load(batch, state, load, names, result_table, top_n, quarantine_table)
+        finish_load(spark, state, load)
         if tolerance is not None:
-            seen = stored_quarantine(spark, state).count()
-            if seen > tolerance:
-                raise TooManyMalformedLines(seen, tolerance)
+            enforce(stored_malformed_count(spark, state, load), tolerance)
 
     writer = lines.select("line").writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

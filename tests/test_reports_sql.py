@@ -37,6 +37,13 @@ REPORTS = {
     "check_stored_rankings": (reports.check_stored_rankings, report_sql.CHECK_STORED_RANKINGS_SQL),
     "daily_audience_report": (reports.daily_audience_report, report_sql.DAILY_AUDIENCE_REPORT_SQL),
     "ranking_refresh_preview": (reports.ranking_refresh_preview, report_sql.RANKING_REFRESH_PREVIEW_SQL),
+    "visitor_sessions": (reports.visitor_sessions, report_sql.VISITOR_SESSIONS_SQL),
+    "busy_url_folders": (reports.busy_url_folders, report_sql.BUSY_URL_FOLDERS_SQL),
+    "malformed_line_templates": (reports.malformed_line_templates, report_sql.MALFORMED_LINE_TEMPLATES_SQL),
+    "unusual_daily_hits": (reports.unusual_daily_hits, report_sql.UNUSUAL_DAILY_HITS_SQL),
+    "broken_urls": (reports.broken_urls, report_sql.BROKEN_URLS_SQL),
+    "server_traffic_report": (reports.server_traffic_report, report_sql.SERVER_TRAFFIC_REPORT_SQL),
+    "ranking_partition_invariance": (reports.ranking_partition_invariance, report_sql.RANKING_PARTITION_INVARIANCE_SQL),
     "request_archive": (archive.request_archive, report_sql.REQUEST_ARCHIVE_SQL),
 }
 
