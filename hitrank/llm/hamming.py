@@ -55,13 +55,13 @@ def deal_groups(values: DataFrame, max_bits: int, group_rows: int = GROUP_ROWS)
     )
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Dealt rows as (rows, starts, ends) of their groups, cut only where a group begins."""
+def whole_groups(batches: Iterator[pa.RecordBatch], names: tuple[str, ...] = GROUP_KEYS) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Rows sorted by the columns ``names`` as (rows, starts, ends) of their groups, cut only where a group begins."""
     held: pa.Table | None = None
     for batch in batches:
         fresh = pa.Table.from_batches([batch])
         held = fresh if held is None else pa.concat_tables([held, fresh])
-        keys = np.stack([held.column(name).to_numpy().astype(np.int64) for name in GROUP_KEYS])
+        keys = np.stack([held.column(name).to_numpy().astype(np.int64) for name in names])
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
         if len(cuts):
             bounds = np.concatenate([[0], cuts])

@@ -1,14 +1,16 @@
 """Keep one of each line that repeats, exactly or nearly, across a collection.
 
-Lines are normalised (lower case, single spaces).  Each line has marks: the
-smallest hashes among its strings of a few letters, more letters for longer
-lines.  Similar lines have marks in common, so lines meet in a group for each
-mark.  There their edit similarity is taken, and similar lines are linked.
-Of each connected set of lines, and of each line that only has exact copies,
-the first occurrence stays.
-
-Texts of lines travel only if another line of about their length has a mark
-of theirs, and once for all marks that the same lines share.
+Lines are normalised (lower case, single spaces).  Each has a SimHash of its
+strings of four letters.  By the pigeonhole principle, few edits leave some
+block of a line's text whole, so similar lines share one of the blocks chosen
+by their hashes.  Lines meet in a group for each block.  Those within a few
+bits of SimHash then show their texts, and similar ones are linked.  Of each
+connected set of lines, and of each line that only has exact copies, the
+first occurrence stays.
+
+Blocks are taken from the text because blocks of the fingerprint can't do it:
+lines with an edit similarity of 0.8 differ in up to 16 of 64 bits, so the
+blocks sure to agree would be 3 bits wide.
 """
 
 from __future__ import annotations
@@ -22,19 +24,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitrank.llm.batches import slices
-from hitrank.llm.hamming import GROUP_KEYS, GROUP_ROWS, whole_groups
+from hitrank.llm.hamming import whole_groups
 from hitrank.llm.links import connected_components, merge_labels
+from hitrank.llm.simhash import RUN, bit_counts, majority
 from hitrank.plans.workspace import shared_folder
 
 SIMILARITY = 0.8
-# Lines from so many letters on are marked by strings of so many letters.
-STRING_LETTERS = {0: 2, 10: 3, 20: 6, 48: 12, 160: 24}
-# Enough for every string of a line under 20 letters.
-MARKS = 18
+# Lines from so many letters on have blocks of so many letters.
+BLOCK_LETTERS = {0: 2, 10: 3, 20: 6, 48: 12, 160: 24}
+# Blocks of a line that others can meet it by.  A line under 20 letters has no more than 18.
+BLOCKS, SHORT_BLOCKS, SHORT_LETTERS = 6, 18, 20
+# Bits in which the fingerprints of similar lines may differ.  A short line has too few strings for a steady one.
+MAX_BITS, STEADY_LETTERS = 16, 48
 # Letters whose strings are hashed at a time.
 LETTERS_AT_ONCE = 1 << 20
-# Letters are counted in so many classes before an edit distance is taken.
-LETTER_CLASSES = 32
+# Lines of a group that one task compares; a larger group is dealt to several.
+GROUP_ROWS = 4096
+# A smaller table of documents is sent to the texts instead of moving all texts.
+BROADCAST_ROWS = 500_000
+# A character that is no white space, so its line isn't blank.
+FILLED = r"[^\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def normal_lines(text: str) -> list[str]:
@@ -54,32 +63,54 @@ def _both(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _string_hashes(text: str) -> dict[int, np.ndarray]:
-    """By length, the hashes of all strings in a text."""
+    """Hashes of all strings of each length in use, by where they start."""
     one = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     found = {2: _both(one[:-1], one[1:])}
     found[3] = _both(found[2][:-1], one[2:])
+    found[4] = _both(found[2][:-2], found[2][2:])
     for size in (3, 6, 12):
         found[2 * size] = _both(found[size][:-size], found[size][size:])
     return found
 
 
-def line_marks(lines: list[str], similarity: float) -> Iterator[tuple[int, np.ndarray]]:
-    """The number of a line and its marks; a line near the next length class has marks of both."""
-    begins = list(STRING_LETTERS)
-    classes = list(zip(begins, [*begins[1:], float("inf")], STRING_LETTERS.values(), strict=True))
+def _fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SimHash of lines of ``sizes`` letters in a row, given the hashes of all strings of four letters."""
+    found, counts = np.zeros(len(sizes), np.uint64), np.maximum(sizes - 3, 0)
+    runs, ends = -(-counts // RUN), np.cumsum(sizes)
+    if not runs.any():
+        return found
+    firsts = np.cumsum(runs) - runs
+    begins = np.repeat(ends - sizes, runs) + RUN * (np.arange(runs.sum()) - np.repeat(firsts, runs))
+    cuts = np.stack([begins, np.minimum(begins + RUN, np.repeat(ends - 3, runs))], axis=1)
+    # Strings that reach into the next line lie between the runs and are left out.
+    parts = bit_counts(np.append(hashes ^ hashes >> np.uint64(32), np.uint64(0)), cuts.ravel())[::2]
+    lines = np.flatnonzero(runs)
+    found[lines] = majority(np.add.reduceat(parts.astype(np.int64), firsts[lines]), counts[lines])
+    return found
+
+
+def line_blocks(lines: list[str], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbers of lines, a block of each and its SimHash; a line near the next length class has blocks of both."""
+    begins = list(BLOCK_LETTERS)
+    classes = list(zip(begins, [*begins[1:], float("inf")], BLOCK_LETTERS.values(), strict=True))
     start = 0
     while start < len(lines):
         end, size = start + 1, len(lines[start])
         while end < len(lines) and size + len(lines[end]) <= LETTERS_AT_ONCE:
             size += len(lines[end])
             end += 1
-        hashes, at = _string_hashes("".join(lines[start:end])), 0
-        for number in range(start, end):
-            letters = len(lines[number])
+        sizes = np.array([len(line) for line in lines[start:end]])
+        hashes, at, of, blocks = _string_hashes("".join(lines[start:end])), 0, [], []
+        for number, letters in enumerate(sizes.tolist(), start):
+            most = SHORT_BLOCKS if letters < SHORT_LETTERS / similarity else BLOCKS
             for low, high, length in classes:
                 if similarity * low <= letters < high and letters >= length:
-                    yield number, np.unique(hashes[length][at : at + letters - length + 1])[:MARKS]
+                    own = np.unique(hashes[length][at : at + letters - length + 1])[:most]
+                    of += [number] * len(own)
+                    blocks.append(own)
             at += letters
+        if of:
+            yield np.array(of), np.concatenate(blocks), _fingerprints(hashes[4], sizes)[np.array(of) - start]
         start = end
 
 
@@ -123,26 +154,36 @@ def similar(a: str, b: str, similarity: float) -> bool:
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b, allowed) <= allowed
 
 
-def similar_groups(texts: list[str], similarity: float) -> np.ndarray:
+def _near(prints: np.ndarray, sizes: np.ndarray, i, j, similarity: float) -> np.ndarray:
+    """Whether lines i and j, the shorter one first, are of similar length and SimHash."""
+    bits = np.bitwise_count(prints[i] ^ prints[j])
+    return (sizes[i] >= similarity * sizes[j] - 1e-6) & ((bits <= MAX_BITS) | (sizes[i] < STEADY_LETTERS))
+
+
+def similar_groups(texts: list[str], prints: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
     """For each text the first one that similar texts link it to; ``texts`` go from short to long."""
     labels = np.arange(len(texts))
-    if len(texts) == 2:
-        return labels * (not similar(*texts, similarity))
-    sizes = np.array([len(text) for text in texts])
-    codes = (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) % LETTER_CLASSES for text in texts)
-    counts = np.array([np.bincount(own, minlength=LETTER_CLASSES) for own in codes])
     for i in range(len(texts) - 1):
-        others = np.arange(i + 1, np.searchsorted(sizes, sizes[i] / similarity + 1e-6, "right"))
-        others = others[labels[others] != labels[i]]
-        # Each edit adds a letter, takes one away, or both.
-        more = counts[others] - counts[i]
-        edits = np.maximum(more.clip(min=0).sum(axis=1), -more.clip(max=0).sum(axis=1))
-        for j in others[edits <= (1 - similarity) * sizes[others] + 1e-9].tolist():
+        others = np.arange(i + 1, len(texts))
+        for j in others[(labels[others] != labels[i]) & _near(prints, sizes, i, others, similarity)].tolist():
             if labels[i] != labels[j] and similar(texts[i], texts[j], similarity):
                 merge_labels(labels, np.array([i]), np.array([j]))
     return labels
 
 
+def _with_partner(groups: np.ndarray, prints: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """The rows with a near line in their group; groups are in one piece, from short to long lines."""
+    paired, step = np.zeros(len(groups), bool), 1
+    left = np.flatnonzero(groups[1:] == groups[:-1])
+    while len(left):
+        near = _near(prints, sizes, left, left + step, similarity)
+        paired[left[near]] = paired[left[near] + step] = True
+        step += 1
+        left = left[left + step < len(groups)]
+        left = left[groups[left] == groups[left + step]]
+    return np.flatnonzero(paired)
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -158,37 +199,87 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "doc_key", "text").mapInArrow(run, "doc_id bigint, doc_key bigint, line_no int, line_key bigint")
 
 
-def _meetings(docs: DataFrame, similarity: float, group_rows: int) -> DataFrame:
-    """The keys of lines that share a mark and are of similar length, with the keys of their group.
+_MEETING = "node bigint, size int, fingerprint bigint, line_key bigint"
 
-    A group with more than ``group_rows`` lines is cut into parts, and every
-    two parts make a group of their own.
-    """
 
+def _blocks_of(docs: DataFrame, similarity: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = list(dict.fromkeys(line for text in batch.column(0).to_pylist() for line in normal_lines(text or "") if line))
-            found = list(line_marks(lines, similarity))
-            if found:
-                of = np.repeat([number for number, _ in found], [len(marks) for _, marks in found])
-                keys, sizes = np.array([_key(line) for line in lines]), np.array([len(line) for line in lines], np.int32)
-                marks = np.concatenate([marks for _, marks in found]).view(np.int64)
-                yield pa.record_batch([pa.array(marks), pa.array(sizes[of]), pa.array(keys[of])], ["mark", "size", "line_key"])
-
-    marks = docs.select("text").mapInArrow(run, "mark bigint, size int, line_key bigint")
-    groups = marks.groupBy("mark").agg(F.sort_array(F.collect_set(F.struct("size", "line_key"))).alias("all")).where(F.size("all") > 1)
-
-    def has_partner(line, at):
-        before, after = F.get("all", at - 1)["size"], F.get("all", at + 1)["size"]
-        return F.coalesce(before >= similarity * line["size"] - 1e-6, F.lit(False)) | F.coalesce(line["size"] >= similarity * after - 1e-6, F.lit(False))
-
-    groups = groups.select(F.filter("all", has_partner)["line_key"].alias("keys")).where(F.size("keys") > 1)
-    groups = groups.select(F.xxhash64("keys").alias("node"), "keys").dropDuplicates(["node"])
-    parts = F.ceil(F.size("keys") / group_rows).cast("int")
-    rows = groups.select("node", parts.alias("parts"), F.explode("keys").alias("line_key"))
+            keys, sizes = np.array([_key(line) for line in lines], np.int64), np.array([len(line) for line in lines], np.int32)
+            for of, blocks, prints in line_blocks(lines, similarity):
+                columns = [blocks.view(np.int64), sizes[of], prints.view(np.int64), keys[of]]
+                yield pa.record_batch([pa.array(column) for column in columns], ["node", "size", "fingerprint", "line_key"])
+
+    return docs.select("text").mapInArrow(run, _MEETING)
+
+
+def _meetings(rows: DataFrame, similarity: float, group_rows: int) -> DataFrame:
+    """The lines with a near one in their group, as ``rows`` has them, and whether their group is ``crowded``.
+
+    A group with more than ``group_rows`` rows is crowded: its rows pass as they
+    are, a few at a time.  All others get a ``node`` that groups of the same lines share.
+    """
+
+    def paired(rows: pa.Table) -> pa.RecordBatch:
+        node, size, prints, keys = (column.to_numpy() for column in rows.columns)
+        fresh = np.append(True, (node[1:] != node[:-1]) | (keys[1:] != keys[:-1]))
+        node, size, prints, keys = node[fresh], size[fresh], prints[fresh], keys[fresh]
+        at = _with_partner(node, prints.view(np.uint64), size, similarity)
+        node, keys = node[at], keys[at]
+        starts = np.flatnonzero(np.append(True, node[1:] != node[:-1])) if len(at) else at
+        mixed = _both(keys.view(np.uint64), np.uint64(1))
+        names = np.repeat(np.add.reduceat(mixed, starts), np.diff(np.append(starts, len(at)))) if len(at) else mixed
+        return _record(names.view(np.int64), size[at], prints[at], keys, False)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, crowded = None, None
+        for batch in batches:
+            fresh = pa.Table.from_batches([batch])
+            held = fresh if held is None else pa.concat_tables([held, fresh])
+            node = held.column(0).to_numpy()
+            if crowded is not None:
+                more = int(np.searchsorted(node, crowded, "right"))
+                yield _record(*(column.to_numpy() for column in held.slice(0, more).columns), True)
+                held, node = held.slice(more), node[more:]
+            if len(node):
+                last = int(np.searchsorted(node, node[-1]))
+                if last:
+                    yield paired(held.slice(0, last))
+                    held, node = held.slice(last), node[last:]
+                if len(node) > group_rows:
+                    crowded = node[0]
+                    yield _record(*(column.to_numpy() for column in held.columns), True)
+                    held = held.slice(len(node))
+        if held is not None and held.num_rows:
+            yield paired(held)
+
+    ordered = rows.repartition("node").sortWithinPartitions("node", "size", "line_key")
+    return ordered.mapInArrow(run, f"{_MEETING}, crowded boolean")
+
+
+def _record(node: np.ndarray, size: np.ndarray, prints: np.ndarray, keys: np.ndarray, crowded: bool) -> pa.RecordBatch:
+    columns = [node, size, prints, keys, np.full(len(node), crowded)]
+    return pa.record_batch([pa.array(column) for column in columns], ["node", "size", "fingerprint", "line_key", "crowded"])
+
+
+def _near_lines(docs: DataFrame, similarity: float, group_rows: int) -> DataFrame:
+    """Groups of lines in which every line has a near one: ``node, size, fingerprint, line_key``."""
+    found = _meetings(_blocks_of(docs, similarity), similarity, group_rows).checkpoint()
+    large = found.where("crowded").drop("crowded").distinct()
+    # Every two parts of a large group make a group of their own, of at most about ``group_rows`` rows.
+    parts = large.groupBy("node").agg(F.ceil(2.5 * F.count("*") / group_rows).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("line_key"), F.col("parts")).cast("int")
-    rows = rows.select("node", "line_key", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    return rows.select(F.lit(0).alias("turn"), "node", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "line_key")
+    dealt = large.join(parts, "node").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    node = F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other"))
+    again = _meetings(dealt.select(node.alias("node"), "size", "fingerprint", "line_key"), similarity, 1 << 30)
+    return found.where("not crowded").unionByName(again).drop("crowded").distinct()
+
+
+def _join_texts(docs: DataFrame, some: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined to ``some`` on ``doc_key``; texts only move if ``some`` has many rows."""
+    some = some.checkpoint()
+    return docs.join(F.broadcast(some) if some.count() <= BROADCAST_ROWS else some, "doc_key", how)
 
 
 def line_links(lines: DataFrame, docs: DataFrame, similarity: float, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -199,12 +290,12 @@ def line_links(lines: DataFrame, docs: DataFrame, similarity: float, group_rows:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts, ends in whole_groups(batches):
-            keys, texts = rows.column("line_key").to_numpy(), rows.column("line")
-            labels = np.arange(len(keys))
+        for rows, starts, ends in whole_groups(batches, ("node",)):
+            keys, sizes, prints = (rows.column(name).to_numpy() for name in ("line_key", "size", "fingerprint"))
+            labels, prints, texts = np.arange(len(keys)), prints.view(np.uint64), rows.column("line")
             for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-                if end - start > 1:
-                    labels[start:end] = start + similar_groups(texts.slice(start, end - start).to_pylist(), similarity)
+                own = texts.slice(start, end - start).to_pylist()
+                labels[start:end] = start + similar_groups(own, prints[start:end], sizes[start:end], similarity)
             linked = np.flatnonzero(labels != np.arange(len(keys)))
             yield pa.record_batch([pa.array(keys[linked]), pa.array(keys[labels[linked]])], ["a", "b"])
 
@@ -217,13 +308,13 @@ def line_links(lines: DataFrame, docs: DataFrame, similarity: float, group_rows:
                 keys += [_key(lines[number]) for number in wanted]
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["line_key", "line"])
 
-    near = _meetings(docs, similarity, group_rows).checkpoint()
+    near = _near_lines(docs, similarity, group_rows).checkpoint()
     places = lines.join(near.select("line_key").distinct(), "line_key", "left_semi")
     places = places.groupBy("first.doc_key").agg(F.collect_list("first.line_no").alias("wanted"))
-    sources = docs.select("doc_key", "text").join(places, "doc_key").select("text", "wanted")
+    sources = _join_texts(docs.select("doc_key", "text"), places, "inner").select("text", "wanted")
     texts = sources.mapInArrow(texts_of, "line_key bigint, line string").dropDuplicates(["line_key"])
-    groups = near.join(texts, "line_key").withColumn("size", F.length("line")).repartition(*GROUP_KEYS)
-    return groups.sortWithinPartitions(*GROUP_KEYS, "size").mapInArrow(compare, "a bigint, b bigint")
+    groups = near.join(texts, "line_key").repartition("node").sortWithinPartitions("node", "size", "line_key")
+    return groups.mapInArrow(compare, "a bigint, b bigint")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -253,7 +344,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at")))
     left = F.filter(numbered, lambda part: ~F.array_contains("spare", part["at"]))
     text = F.when(F.col("spare").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda part: part["line"]), "\n"))
-    filled = F.size(F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) > 0))
-    out = keyed.join(spare, "doc_key", "left")
+    filled = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(FILLED)))
+    out = _join_texts(keyed, spare, "left")
     columns = [text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name in ("text", *rest)]
     return out.select(*columns, F.coalesce(filled, F.lit(0)).alias("n_lines"), F.coalesce(F.size("spare"), F.lit(0)).alias("n_dropped"))

@@ -99,6 +99,43 @@ def test_lines_with_changed_words_are_repeats(spark):
     assert found == want and len(want) > 150
 
 
+def test_scattered_edits_are_mostly_found(spark):
+    """Letters changed anywhere leave few strings whole; at least 9 of 10 similar pairs are still found."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        line = " ".join(rng.choices(WORDS, k=rng.randrange(4, 60)))
+        letters = list(line)
+        for at in rng.sample(range(len(letters)), int(len(letters) * rng.uniform(0, 0.1))):
+            letters[at] = rng.choice(["", "x", letters[at] + "q"])
+        rows += [(2 * i, line, None, None), (2 * i + 1, "".join(letters), None, None)]
+    want = {b[0] for a, b in zip(rows[::2], rows[1::2], strict=True) if line_dedup.similar(*(line_dedup.normal_lines(row[1])[0] for row in (a, b)), 0.8)}
+    found = {row["doc_id"] for row in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).where("n_dropped = 1").collect()}
+    assert found <= want and len(found) >= 0.9 * len(want) > 250
+
+
+def test_a_large_group_of_lines_is_dealt_to_tasks(spark):
+    """Lines with a common start, in pairs of similar ones; every pair is found although their group is cut."""
+    rows = []
+    rng = random.Random(9)
+    for i in range(60):
+        line = "all of these lines have the very same words to begin with " + " ".join(rng.choices(WORDS, k=40))
+        rows += [(2 * i, line, None, None), (2 * i + 1, line + " end", None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    whole = line_dedup._near_lines(docs, 0.8, 4096)
+    dealt = line_dedup._near_lines(docs, 0.8, 16)
+    assert {row["line_key"] for row in whole.collect()} == {row["line_key"] for row in dealt.collect()}
+    assert max(row["count"] for row in dealt.groupBy("node").count().collect()) <= 16
+    assert whole.select("line_key").distinct().count() == 120
+
+
+def test_other_white_space_counts_as_blank(spark):
+    # A made-up text with line ends of two signs and a line of one wide space.
+    rows = [(1, "the same words\r\n\r\n\u3000", None, None), (2, "the same words\r\n\r\n\u3000", None, None)]
+    found = {row["doc_id"]: row for row in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [(found[i]["n_lines"], found[i]["n_dropped"]) for i in (1, 2)] == [(1, 0), (1, 1)]
+
+
 def test_edit_distance():
     rng = random.Random(1)
 
