@@ -15,6 +15,7 @@ blocks sure to agree would be 3 bits wide.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ BLOCKS, SHORT_BLOCKS, SHORT_LETTERS = 6, 18, 20
 # Bits in which the fingerprints of similar lines may differ.  A short line has too few strings for a steady one.
 MAX_BITS, STEADY_LETTERS = 16, 48
 # Letters whose strings are hashed at a time.
-LETTERS_AT_ONCE = 1 << 20
+LETTERS_AT_ONCE = 1 << 17
 # Lines of a group that one task compares; a larger group is dealt to several.
 GROUP_ROWS = 4096
 # A smaller table of documents is sent to the texts instead of moving all texts.
@@ -105,12 +106,14 @@ def line_blocks(lines: list[str], similarity: float) -> Iterator[tuple[np.ndarra
             most = SHORT_BLOCKS if letters < SHORT_LETTERS / similarity else BLOCKS
             for low, high, length in classes:
                 if similarity * low <= letters < high and letters >= length:
-                    own = np.unique(hashes[length][at : at + letters - length + 1])[:most]
+                    own = hashes[length][at : at + letters - length + 1]
+                    own = np.partition(own, 2 * most)[: 2 * most] if len(own) > 2 * most else own
+                    own = sorted(set(own.tolist()))[:most]
                     of += [number] * len(own)
-                    blocks.append(own)
+                    blocks += own
             at += letters
         if of:
-            yield np.array(of), np.concatenate(blocks), _fingerprints(hashes[4], sizes)[np.array(of) - start]
+            yield np.array(of), np.array(blocks, np.uint64), _fingerprints(hashes[4], sizes)[np.array(of) - start]
         start = end
 
 
@@ -147,11 +150,35 @@ def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     return distance
 
 
+def most_edits(a: str, b: str) -> int:
+    """An upper bound of the edit distance, often equal to it: common words in the same order stay, the text between them is edited."""
+    # Both get a space at the end, so that every word has one after it.
+    a, b, places, at = a + " ", b + " ", {}, 0
+    for word in a[:-1].split(" "):
+        places[word] = -1 if word in places else at
+        at += len(word) + 1
+    # The longest run of common words in rising order of their places, kept as chains.
+    tops, chains, at = [], [], 0
+    for word in b[:-1].split(" "):
+        if (place := places.get(word, -1)) >= 0:
+            rank = bisect_left(tops, place)
+            chain = (place, at, len(word) + 1, chains[rank - 1] if rank else None)
+            tops[rank : rank + 1], chains[rank : rank + 1] = [place], [chain]
+        at += len(word) + 1
+    edits, a_end, b_end, chain = 0, len(a), len(b), chains[-1] if chains else None
+    while chain:
+        place, at, size, chain = chain
+        left, right = a[place + size : a_end], b[at + size : b_end]
+        if left != right:
+            edits += edit_distance(left, right)
+        a_end, b_end = place, at
+    return edits + edit_distance(a[:a_end], b[:b_end])
+
+
 def similar(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance is at most ``1 - similarity`` of the longer line."""
-    longer = max(len(a), len(b))
-    allowed = (1 - similarity) * longer + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b, allowed) <= allowed
+    allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
+    return abs(len(a) - len(b)) <= allowed and (most_edits(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed)
 
 
 def _near(prints: np.ndarray, sizes: np.ndarray, i, j, similarity: float) -> np.ndarray:
@@ -218,7 +245,8 @@ def _meetings(rows: DataFrame, similarity: float, group_rows: int) -> DataFrame:
     """The lines with a near one in their group, as ``rows`` has them, and whether their group is ``crowded``.
 
     A group with more than ``group_rows`` rows is crowded: its rows pass as they
-    are, a few at a time.  All others get a ``node`` that groups of the same lines share.
+    are, a few at a time.  All others take their smallest ``line_key`` as ``node``.
+    Lines that share many blocks then meet once, and not once for each block.
     """
 
     def paired(rows: pa.Table) -> pa.RecordBatch:
@@ -228,9 +256,8 @@ def _meetings(rows: DataFrame, similarity: float, group_rows: int) -> DataFrame:
         at = _with_partner(node, prints.view(np.uint64), size, similarity)
         node, keys = node[at], keys[at]
         starts = np.flatnonzero(np.append(True, node[1:] != node[:-1])) if len(at) else at
-        mixed = _both(keys.view(np.uint64), np.uint64(1))
-        names = np.repeat(np.add.reduceat(mixed, starts), np.diff(np.append(starts, len(at)))) if len(at) else mixed
-        return _record(names.view(np.int64), size[at], prints[at], keys, False)
+        names = np.repeat(np.minimum.reduceat(keys, starts), np.diff(np.append(starts, len(at)))) if len(at) else keys
+        return _record(names, size[at], prints[at], keys, False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, crowded = None, None

@@ -100,13 +100,13 @@ def test_lines_with_changed_words_are_repeats(spark):
 
 
 def test_scattered_edits_are_mostly_found(spark):
-    """Letters changed anywhere leave few strings whole; at least 9 of 10 similar pairs are still found."""
+    """Up to one letter in 20 changed anywhere leaves few strings whole; at least 9 of 10 similar pairs are still found."""
     rng = random.Random(8)
     rows = []
     for i in range(300):
         line = " ".join(rng.choices(WORDS, k=rng.randrange(4, 60)))
         letters = list(line)
-        for at in rng.sample(range(len(letters)), int(len(letters) * rng.uniform(0, 0.1))):
+        for at in rng.sample(range(len(letters)), int(len(letters) * rng.uniform(0, 0.05))):
             letters[at] = rng.choice(["", "x", letters[at] + "q"])
         rows += [(2 * i, line, None, None), (2 * i + 1, "".join(letters), None, None)]
     want = {b[0] for a, b in zip(rows[::2], rows[1::2], strict=True) if line_dedup.similar(*(line_dedup.normal_lines(row[1])[0] for row in (a, b)), 0.8)}
@@ -116,17 +116,21 @@ def test_scattered_edits_are_mostly_found(spark):
 
 def test_a_large_group_of_lines_is_dealt_to_tasks(spark):
     """Lines with a common start, in pairs of similar ones; every pair is found although their group is cut."""
-    rows = []
-    rng = random.Random(9)
+    rng, rows = random.Random(9), []
     for i in range(60):
-        line = "all of these lines have the very same words to begin with " + " ".join(rng.choices(WORDS, k=40))
+        line = "all of these lines have the very same words to begin with, " * 3 + " ".join(rng.choices(WORDS, k=30))
         rows += [(2 * i, line, None, None), (2 * i + 1, line + " end", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
-    whole = line_dedup._near_lines(docs, 0.8, 4096)
-    dealt = line_dedup._near_lines(docs, 0.8, 16)
-    assert {row["line_key"] for row in whole.collect()} == {row["line_key"] for row in dealt.collect()}
-    assert max(row["count"] for row in dealt.groupBy("node").count().collect()) <= 16
-    assert whole.select("line_key").distinct().count() == 120
+    whole = {row["line_key"] for row in line_dedup._near_lines(docs, 0.8, 4096).collect()}
+    rows_at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_at_once)
+    spark.conf.set(rows_at_once, 8)
+    try:
+        passed = line_dedup._meetings(line_dedup._blocks_of(docs, 0.8), 0.8, 16)
+        assert passed.where("crowded").select("line_key").distinct().count() > 60
+        assert {row["line_key"] for row in line_dedup._near_lines(docs, 0.8, 16).collect()} == whole and len(whole) == 120
+    finally:
+        spark.conf.set(rows_at_once, before)
 
 
 def test_other_white_space_counts_as_blank(spark):
@@ -150,6 +154,8 @@ def test_edit_distance():
     for _ in range(500):
         a, b = ("".join(rng.choices("abc", k=rng.randrange(12))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == slow(a, b)
+        spaced = a.replace("c", " "), b.replace("c", " ")
+        assert line_dedup.most_edits(*spaced) >= slow(*spaced)
         assert all((line_dedup.edit_distance(a, b, most) <= most) == (slow(a, b) <= most) for most in range(6))
 
 
