@@ -37,6 +37,10 @@ BLOCK_LETTERS = {0: 2, 10: 3, 20: 6, 48: 12, 160: 24}
 BLOCKS, SHORT_BLOCKS, SHORT_LETTERS = 6, 18, 20
 # Bits in which the fingerprints of similar lines may differ.  A short line has too few strings for a steady one.
 MAX_BITS, STEADY_LETTERS = 16, 48
+# Letters of short lines are counted in so many classes before they are compared.
+LETTER_CLASSES = 32
+# Lines whose bound of the edit distance is over so many times the allowed distance are taken as different.
+DOUBT = 1.25
 # Letters whose strings are hashed at a time.
 LETTERS_AT_ONCE = 1 << 17
 # Lines of a group that one task compares; a larger group is dealt to several.
@@ -150,8 +154,11 @@ def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     return distance
 
 
-def most_edits(a: str, b: str) -> int:
-    """An upper bound of the edit distance, often equal to it: common words in the same order stay, the text between them is edited."""
+def most_edits(a: str, b: str, most: float = float("inf")) -> int:
+    """An upper bound of the edit distance, often equal to it: common words in the same order stay, the text between them is edited.
+
+    Once the bound is sure to be over ``most``, some number over it is returned.
+    """
     # Both get a space at the end, so that every word has one after it.
     a, b, places, at = a + " ", b + " ", {}, 0
     for word in a[:-1].split(" "):
@@ -166,19 +173,25 @@ def most_edits(a: str, b: str) -> int:
             tops[rank : rank + 1], chains[rank : rank + 1] = [place], [chain]
         at += len(word) + 1
     edits, a_end, b_end, chain = 0, len(a), len(b), chains[-1] if chains else None
-    while chain:
+    while chain and edits <= most:
         place, at, size, chain = chain
         left, right = a[place + size : a_end], b[at + size : b_end]
         if left != right:
             edits += edit_distance(left, right)
         a_end, b_end = place, at
-    return edits + edit_distance(a[:a_end], b[:b_end])
+    return edits if edits > most else edits + edit_distance(a[:a_end], b[:b_end], most - edits)
 
 
 def similar(a: str, b: str, similarity: float) -> bool:
-    """Whether the edit distance is at most ``1 - similarity`` of the longer line."""
+    """Whether the edit distance is at most ``1 - similarity`` of the longer line.
+
+    If the bound is well over that, the distance is taken to be over it too.
+    """
     allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
-    return abs(len(a) - len(b)) <= allowed and (most_edits(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed)
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    edits = most_edits(a, b, DOUBT * allowed)
+    return edits <= allowed or (edits <= DOUBT * allowed and edit_distance(a, b, allowed) <= allowed)
 
 
 def _near(prints: np.ndarray, sizes: np.ndarray, i, j, similarity: float) -> np.ndarray:
@@ -189,10 +202,18 @@ def _near(prints: np.ndarray, sizes: np.ndarray, i, j, similarity: float) -> np.
 
 def similar_groups(texts: list[str], prints: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
     """For each text the first one that similar texts link it to; ``texts`` go from short to long."""
-    labels = np.arange(len(texts))
+    labels, short = np.arange(len(texts)), int(np.searchsorted(sizes, STEADY_LETTERS / similarity))
+    codes = (np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) % LETTER_CLASSES for text in texts[:short])
+    counts = np.array([np.bincount(own, minlength=LETTER_CLASSES) for own in codes])
     for i in range(len(texts) - 1):
-        others = np.arange(i + 1, len(texts))
-        for j in others[(labels[others] != labels[i]) & _near(prints, sizes, i, others, similarity)].tolist():
+        others = np.arange(i + 1, short if sizes[i] < STEADY_LETTERS else len(texts))
+        others = others[(labels[others] != labels[i]) & _near(prints, sizes, i, others, similarity)]
+        if sizes[i] < STEADY_LETTERS:
+            # Each edit adds a letter, takes one away, or both.
+            more = counts[others] - counts[i]
+            edits = np.maximum(more.clip(min=0).sum(axis=1), -more.clip(max=0).sum(axis=1))
+            others = others[edits <= (1 - similarity) * sizes[others] + 1e-9]
+        for j in others.tolist():
             if labels[i] != labels[j] and similar(texts[i], texts[j], similarity):
                 merge_labels(labels, np.array([i]), np.array([j]))
     return labels
