@@ -1,9 +1,13 @@
-"""Score documents by how much more they look like target texts than like the rest.
+"""Score documents by how much more they look like target texts than like others.
 
-Two models count the same pairs of neighbouring words over one shared
-vocabulary: one in the target documents, one in all.  Each gives every word a
-loss, given the one before it.  The mean difference of the two losses is the score;
-the lower it is, the more a document looks like the target.
+Two models count words and pairs of neighbouring words over one shared
+vocabulary: one in the target documents, one in as many others.  Each gives
+every word of a text a loss, given the one before it.  The mean difference of
+the two losses is the score; the lower it is, the more the text looks like the
+target.
+
+A document that a model was made from is taken out of its counts before it is
+scored, or its own words would speak for it.
 """
 
 from __future__ import annotations
@@ -20,138 +24,164 @@ from pyspark.sql import functions as F
 from hitrank.llm.batches import slices
 from hitrank.plans.workspace import shared_folder
 
-# A word is a hash of 32 bits, so a pair of words takes 64.
-WORD_BITS = 32
 # Runs of letters and digits; other signs, and those of scripts without spaces, stand alone.
 WORD = re.compile(r"[^\W\u2e80-\u9fff]+|\S")
-# What the shared word frequencies count for beside those after a context.
-PRIOR = 2.0
+# How often each word counts as seen before any text is read, and the weight of word counts beside those after a word.
+PRIOR, WORD_WEIGHT = 0.5, 2.0
+# Words and pairs seen less often in both models together are left out of them.
+LEAST = 2
 # A larger model is joined to the documents instead of being sent to every task.
-BROADCAST_ROWS = 2_000_000
-# Characters whose words are held as arrays at a time.
-CHARS_AT_ONCE = 1 << 21
+BROADCAST_ROWS = 12_000_000
+_MODEL = "gram bigint, target bigint, background bigint"
+_SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double"
 
 
-def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word of all texts in a row, with the word before it, and where each text ends.
+def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of all texts in a row: its hash, that of it after the word before, and the number of its text.
 
-    Letters count in lower case.  Each text begins as if after a word of its own.
+    Letters count in lower case.  Hashes of words are even and those of pairs
+    odd; the first word of a text has 0 in place of a pair.
     """
-    ids: dict[str, int] = {"": 0}
+    ids: dict[str, int] = {}
     places, sizes = [], []
     for text in texts:
         words = WORD.findall(text.lower())
-        places += [0, *(ids.setdefault(word, len(ids)) for word in words)]
+        places += [ids.setdefault(word, len(ids)) for word in words]
         sizes.append(len(words))
-    hashes = np.array([xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) for word in ids], np.uint64)
-    codes, ends = hashes[np.array(places, np.int64)], np.cumsum(sizes, dtype=np.int64)
-    inside = np.ones(len(codes), bool)
-    inside[ends - sizes + np.arange(len(texts))] = False
-    after = np.flatnonzero(inside)
-    return (codes[after - 1] << np.uint64(WORD_BITS) | codes[after]).view(np.int64), ends
+    hashes = np.array([xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) for word in ids], np.uint64)
+    of = np.repeat(np.arange(len(texts)), sizes)
+    words = hashes[np.array(places, np.int64)] & ~np.uint64(1)
+    pairs = np.zeros(len(words), np.uint64)
+    mixed = (words[:-1] ^ words[:-1] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+    pairs[1:] = np.where(of[1:] == of[:-1], (mixed ^ mixed >> np.uint64(32)) | np.uint64(1), np.uint64(0))
+    return words.view(np.int64), pairs.view(np.int64), of
 
 
-def _parts(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of bounded length together; a longer text is alone."""
-    held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > CHARS_AT_ONCE:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield held
+def choose(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and whether a row is ``in_target`` or ``in_background``.
 
-
-def _count(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            target = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for kind in (False, True):
-                for part in _parts([text for text, own in zip(texts, target, strict=True) if own == kind]):
-                    found, counts = np.unique(word_pairs(part)[0], return_counts=True)
-                    yield pa.record_batch([pa.array(found), pa.array(counts * kind), pa.array(counts)], ["gram", "in_target", "in_all"])
-
-    grams = docs.mapInArrow(run, "gram bigint, in_target bigint, in_all bigint")
-    return grams.groupBy("gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
+    ``target`` holds the ``doc_id`` of target documents.  The background is
+    drawn from all other rows by a hash, about as many as there are targets.
+    """
+    chosen = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
+    marked = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
+    own, others = marked.agg(F.count_if("in_target"), F.count_if(~F.col("in_target"))).first()
+    place = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
+    return marked.withColumn("in_background", ~F.col("in_target") & (place < own / max(others, 1)))
 
 
-def fit(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """The two models: ``gram``, ``target_loss`` and ``background_loss`` in nats.
+def fit(chosen: DataFrame) -> DataFrame:
+    """How often each ``gram`` stands in the target and background rows of ``choose``."""
 
-    ``target`` holds the ``doc_id`` of target documents; nulls and ids that
-    ``docs`` lacks say nothing.  Both models smooth with the word
-    frequencies of all documents, so they know the same words.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            own = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            words, pairs, of = grams([text or "" for text in batch.column(0).to_pylist()])
+            found, where = np.unique(np.concatenate([words, pairs[pairs != 0]]), return_inverse=True)
+            inside = own[np.concatenate([of, of[pairs != 0]])]
+            both = [np.bincount(where, kind, len(found)).astype(np.int64) for kind in (inside, ~inside)]
+            yield pa.record_batch([pa.array(found), *map(pa.array, both)], ["gram", "target", "background"])
+
+    counts = chosen.where("in_target or in_background").select("text", "in_target").mapInArrow(run, _MODEL)
+    counts = counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    return counts.where(F.col("target") + F.col("background") >= LEAST)
+
+
+def _per_text(values: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """How often each value stands in its own text, for every place."""
+    order = np.lexsort((values, of))
+    fresh = np.append(True, (values[order][1:] != values[order][:-1]) | (of[order][1:] != of[order][:-1]))[: len(order)]
+    starts = np.flatnonzero(fresh)
+    found = np.empty(len(values), np.int64)
+    found[order] = np.repeat(np.diff(np.append(starts, len(order))), np.diff(np.append(starts, len(order))))
+    return found
+
+
+def losses(texts: list[str], own: list[np.ndarray], model: list[np.ndarray], totals: tuple[int, int], size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Words of each text, and its mean loss by both models.
+
+    ``own`` says for each model which texts it was made from, and ``model``
+    has the sorted grams and their counts.  ``totals`` are the words that the
+    models counted, and ``size`` the words of the vocabulary.
     """
-    shared_folder(docs.sparkSession)
-    chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select(F.coalesce("chosen", F.lit(False)).alias("own"), "text")
-    counts = _count(marked).checkpoint()
-    last = F.col("gram").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
-    counts = counts.withColumns({"context": F.shiftrightunsigned("gram", WORD_BITS), "word": last})
-    contexts = counts.groupBy("context").agg(F.sum("in_target").alias("target_context"), F.sum("in_all").alias("all_context"))
-    words = counts.groupBy("word").agg(F.sum("in_all").alias("uses"))
-    total = words.agg(F.sum("uses").alias("total"))
-    share = PRIOR * F.col("uses") / F.col("total")
-    models = counts.join(contexts, "context").join(words, "word").join(F.broadcast(total))
-    return models.select(
-        "gram",
-        (-F.log((F.col("in_target") + share) / (F.col("target_context") + PRIOR))).alias("target_loss"),
-        (-F.log((F.col("in_all") + share) / (F.col("all_context") + PRIOR))).alias("background_loss"),
-    )
+    words, pairs, of = grams(texts)
+    known, *counts = model
+    sizes = np.bincount(of, minlength=len(texts))
+
+    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(known, wanted).clip(max=max(len(known) - 1, 0))
+        return at, known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
+
+    (word_at, word_known), (pair_at, pair_known) = find(words), find(pairs)
+    word_own, pair_own = _per_text(words, of) * word_known, _per_text(pairs, of) * pair_known
+    after = np.flatnonzero(pairs)
+    found = []
+    for inside, seen, total in zip(own, counts, totals, strict=True):
+        mine = inside[of]
+        uses = (seen[word_at] if len(known) else 0) * word_known - word_own * mine
+        runs = (seen[pair_at] if len(known) else 0) * pair_known - pair_own * mine
+        before = np.zeros(len(words), np.int64)
+        before[after] = uses[after - 1]
+        counted = total - inside * np.bincount(of, word_known, len(texts))
+        share = (uses + PRIOR) / (counted + PRIOR * size)[of]
+        loss = -np.log((runs + WORD_WEIGHT * share) / (before + WORD_WEIGHT))
+        found.append(np.bincount(of, loss, len(texts)) / np.maximum(sizes, 1))
+    return sizes, found
+
+
+def _score_rows(rows: pa.RecordBatch, model: list[np.ndarray], totals: tuple[int, int], size: int) -> pa.RecordBatch:
+    own = [rows.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (2, 3)]
+    sizes, found = losses([text or "" for text in rows.column(1).to_pylist()], own, model, totals, size)
+    return pa.record_batch([rows.column(0), pa.array(sizes, pa.int64()), *map(pa.array, found)], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+
+def _score_in_tasks(chosen: DataFrame, model: DataFrame, totals: tuple[int, int], size: int) -> DataFrame:
+    table = model.select("gram", F.col("target").cast("int"), F.col("background").cast("int")).orderBy("gram").toArrow()
+    shared = chosen.sparkSession.sparkContext.broadcast([table.column(i).to_numpy() for i in range(3)])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            yield _score_rows(rows, shared.value, totals, size)
 
-_SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double"
+    return chosen.mapInArrow(run, _SCORES)
 
 
-def _score_in_tasks(docs: DataFrame, models: DataFrame) -> DataFrame:
-    table = models.orderBy("gram").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([table.column(i).to_numpy() for i in range(3)])
+def _score_by_join(chosen: DataFrame, model: DataFrame, totals: tuple[int, int], size: int) -> DataFrame:
+    """As ``_score_in_tasks``, but each text only gets the part of the model that it needs."""
+
+    def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, 1):
+            words, pairs, _ = grams([rows.column(1)[0].as_py() or ""])
+            found = np.unique(np.concatenate([words, pairs]))
+            yield pa.record_batch([pa.array(np.full(len(found), rows.column(0)[0].as_py(), np.int64)), pa.array(found)], ["row", "gram"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *losses = shared.value
-        for batch in slices(batches):
-            sizes, sums = [], []
-            for part in _parts([text or "" for text in batch.column(1).to_pylist()]):
-                grams, ends = word_pairs(part)
-                at = np.searchsorted(known, grams).clip(max=max(len(known) - 1, 0))
-                totals = [np.concatenate([[0.0], np.cumsum(np.where(known[at] == grams, loss[at], 0.0))]) if len(grams) else np.zeros(1) for loss in losses]
-                starts = np.concatenate([[0], ends[:-1]])
-                sizes.append(ends - starts)
-                sums.append([total[ends] - total[starts] for total in totals])
-            count = np.concatenate(sizes)
-            means = [np.concatenate([part[i] for part in sums]) / np.maximum(count, 1) for i in range(2)]
-            yield pa.record_batch([batch.column(0), pa.array(count), *map(pa.array, means)], ["doc_id", "n_words", "target_loss", "background_loss"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _SCORES)
-
-
-def _score_by_join(docs: DataFrame, models: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found, counts = np.unique(word_pairs([text or ""])[0], return_counts=True)
-                yield pa.record_batch([pa.array([row] * len(found), pa.int64()), pa.array(found), pa.array(counts)], ["row", "gram", "n"])
+        for rows in slices(batches, 1):
+            part = rows.column(4).flatten()
+            yield _score_rows(rows, [part.field(i).to_numpy() for i in range(3)], totals, size)
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    used = rows.dropDuplicates(["row"]).select("row", "text").mapInArrow(run, "row bigint, gram bigint, n bigint")
-    sums = used.join(models, "gram").groupBy("row").agg(
-        F.sum("n").alias("n_words"),
-        (F.sum(F.col("n") * F.col("target_loss")) / F.sum("n")).alias("target_loss"),
-        (F.sum(F.col("n") * F.col("background_loss")) / F.sum("n")).alias("background_loss"),
-    )
-    return rows.select("doc_id", "row").join(sums, "row", "left").drop("row").na.fill(0, ["n_words", "target_loss", "background_loss"])
+    keyed = chosen.withColumn("row", F.xxhash64("doc_id", F.xxhash64("text")))
+    used = keyed.select("row", "text").dropDuplicates(["row"]).mapInArrow(grams_of, "row bigint, gram bigint").join(model, "gram")
+    parts = used.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("gram", "target", "background"))).alias("part"))
+    none = F.array().cast("array<struct<gram:bigint,target:bigint,background:bigint>>")
+    return keyed.join(parts, "row", "left").select(*chosen.columns, F.coalesce("part", none)).mapInArrow(run, _SCORES)
 
 
 def score(docs: DataFrame, target: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row per row of ``docs``: both mean losses and their ``difference``, target less background.
 
-    A null or empty text has no words and the difference 0.  Without
-    target documents every text is equally unlike them.  Repeated rows count
+    A null or empty text has no words and the difference 0.  Without target
+    documents both models are empty, and every difference is 0.  Nulls in
+    ``target`` and ids that ``docs`` lacks say nothing.  Repeated rows count
     and are scored as often as they stand.
     """
-    models = fit(docs, target).checkpoint()
-    way = _score_in_tasks if models.count() <= broadcast_rows else _score_by_join
-    return way(docs, models).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    shared_folder(docs.sparkSession)
+    chosen = choose(docs, target)
+    model = fit(chosen).checkpoint()
+    words = F.col("gram") % 2 == 0
+    rows, size, *totals = model.agg(
+        F.count("*"), F.count_if(words), *(F.coalesce(F.sum(F.when(words, F.col(name))), F.lit(0)) for name in ("target", "background"))
+    ).first()
+    way = _score_in_tasks if rows <= broadcast_rows else _score_by_join
+    # One more for all words that the models don't know.
+    return way(chosen, model, tuple(totals), size + 1).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

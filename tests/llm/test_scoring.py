@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import os
 import random
 from collections import Counter
 
@@ -89,6 +91,52 @@ def test_scores_see_the_order_of_words(spark):
         assert max(scores[i] for i in range(101, 200, 2)) + 0.3 < min(scores[i] for i in range(100, 200, 2))
 
 
+@pytest.mark.parametrize("rows_sent", [0, 1_000_000])
+def test_scores_equal_a_plain_count(spark, rows_sent):
+    """Both losses, worked out word by word with the scored text left out of the model it belongs to."""
+    rng = random.Random(12)
+    rows = [(i, " ".join(rng.choices(WORDS, k=rng.randrange(1, 30))), None, None) for i in range(60)] + [(60, "never seen", None, None), (61, "", None, None)]
+    texts, target = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id bigint")
+    chosen = {row["doc_id"]: (row["in_target"], row["in_background"]) for row in language_model.choose(texts, target).collect()}
+    assert sum(own for own, _ in chosen.values()) == 20 and 8 <= sum(own for _, own in chosen.values()) <= 32
+    counts = [Counter(), Counter()]
+    for i, text, *_ in rows:
+        words = text.split()
+        for model, own in zip(counts, chosen[i], strict=True):
+            model.update([*words, *zip(words, words[1:])] if own else [])
+    known = {gram for gram in counts[0] | counts[1] if counts[0][gram] + counts[1][gram] >= 2}
+    vocabulary = [gram for gram in known if isinstance(gram, str)]
+    found = {row["doc_id"]: row for row in language_model.score(texts, target, rows_sent).collect()}
+    for i, text, *_ in rows:
+        words = text.split()
+        for name, model, own in zip(("target_loss", "background_loss"), counts, chosen[i], strict=True):
+            left = Counter({gram: model[gram] for gram in known})
+            if own:
+                left.subtract(gram for gram in [*words, *zip(words, words[1:])] if gram in known)
+            total, loss = sum(left[word] for word in vocabulary), 0.0
+            for before, word in zip([None, *words], words):
+                share = (left[word] + 0.5) / (total + 0.5 * (len(vocabulary) + 1))
+                loss -= math.log((left[before, word] + 2 * share) / (left[before] + 2))
+            assert found[i][name] == pytest.approx(loss / max(len(words), 1))
+
+
+def test_scores_without_targets_are_equal(spark, docs):
+    none = spark.createDataFrame([], "doc_id bigint")
+    assert {row["difference"] for row in language_model.score(docs, none).collect()} == {0.0}
+
+
+def test_scores_favour_good_documents_not_seen_before(spark):
+    """With half of the good documents as target, the other half still scores better than bad ones."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    known = {row["doc_id"]: row["quality"] == 1 and row["toxic"] == 0 for row in labels.collect()}
+    target = labels.where("quality = 1 and toxic = 0 and doc_id % 2 = 0")
+    scores = {row["doc_id"]: row["difference"] for row in language_model.score(texts, target).collect()}
+    good = [scores[i] for i, own in known.items() if own and i % 2]
+    bad = [scores[i] for i, own in known.items() if not own]
+    assert sum((a < b) + (a == b) / 2 for a in good for b in bad) / len(good) / len(bad) > 0.7
+
+
 def test_licences_match_whatever_their_typing(spark, docs, no_docs):
     known = spark.createDataFrame(list(LICENCE_TEXTS.items()), "licence_id string, text string")
     mit = LICENCE_TEXTS["MIT"]
