@@ -28,7 +28,7 @@ from hitrank.llm.pieces import ChunkEncoder, Vocabulary, share_file
 # end-of-word mark is one letter per byte like any other.
 _FINAL = 0xF0000
 # Pairs of tokens whose fit is remembered.
-_PAIRS = 1 << 19
+_PAIRS = 1 << 17
 _ID_BITS = 24
 _NEVER = 1 << 62
 
@@ -121,12 +121,20 @@ def _spellings(spec: str) -> pa.Array:
     return pa.array([known.get(n) for n in range(max(known) + 1)])
 
 
-def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+def _joined(ids: pa.ListArray, spec: str) -> pa.Array:
+    """The tokens of each list of ids, joined by a space; a null list has none."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, _spellings(spec).take(ids.flatten())), " ")
+
+
+def encode(docs: DataFrame, vocabulary_path: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` (array of int) of every whole text.
 
     A null or blank text has no ids.  Rows with a null or repeated ``doc_id``
     are encoded like others, and other columns are ignored.  One document is
-    encoded in one task; nothing is shuffled.
+    encoded in one task; nothing is shuffled.  With ``decoded`` the ids are
+    also decoded, as ``decode`` does it, without a second set of workers.
     """
     spec = share_file(docs.sparkSession, vocabulary_path)
 
@@ -135,11 +143,12 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         for batch in slices(batches):
             packed = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in packed])
-            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["doc_id", "token_ids"])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            columns = {"doc_id": batch.column(0), "token_ids": ids}
+            yield pa.record_batch(columns | ({"decoded": _joined(ids, spec.value)} if decoded else {}))
 
     source = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return source.mapInArrow(run, "doc_id bigint, token_ids array<int>")
+    return source.mapInArrow(run, "doc_id bigint, token_ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -152,9 +161,6 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-        tokens = _spellings(spec.value).take(ids.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
+        return _joined(ids, spec.value)
 
     return encoded.withColumn("decoded", spell("token_ids"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 # White space of the Unicode standard.  Python's str.split() also cuts at
 # U+001C to U+001F, which the vocabulary's pattern treats as ordinary signs.
@@ -24,7 +25,7 @@ _CHUNK = regex.compile(f"[^{_SPACE}]+")
 _STOPS = ".,;:!?"
 # Chunks, and pieces of them, whose ids a worker remembers; all are forgotten
 # when there are more.
-REMEMBERED_CHUNKS, REMEMBERED_PIECES = 500_000, 400_000
+REMEMBERED_CHUNKS, REMEMBERED_PIECES = 150_000, 150_000
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
 
@@ -37,6 +38,8 @@ class Vocabulary:
     special: dict[str, int]
     pattern: regex.Pattern
     suffix: str
+    folder: normalizers.Normalizer
+    cutter: pre_tokenizers.PreTokenizer
 
     @classmethod
     def parse(cls, text: str) -> Vocabulary:
@@ -47,16 +50,22 @@ class Vocabulary:
         if model["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"] or cutter["type"] != "Sequence":
             raise ValueError("the vocabulary file is not a lower-case word vocabulary with byte-pair merges")
         merges = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
+        pattern = cutter["pretokenizers"][0]["pattern"]["Regex"]
         return cls(
             ids=model["vocab"],
             merges=merges,
             special={token["content"]: token["id"] for token in spec["added_tokens"]},
-            pattern=regex.compile(cutter["pretokenizers"][0]["pattern"]["Regex"]),
+            pattern=regex.compile(pattern),
             suffix=model["end_of_word_suffix"] or "",
+            folder=normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]),
+            cutter=pre_tokenizers.Split(Regex(pattern), "removed", invert=True),
         )
 
     def pieces(self, chunk: str) -> list[str]:
         """The pieces of a chunk without white space and special tokens."""
+        if not chunk.isprintable() and any(unicodedata.category(letter) == "Cn" for letter in chunk):
+            # Letters newer than Python's tables, which the tokenizers library may know.
+            return [piece for piece, _ in self.cutter.pre_tokenize_str(self.folder.normalize_str(chunk))]
         folded = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk)
         # Letter by letter: the final form of sigma is a rule for whole words.
         folded = folded.replace("Σ", "σ").lower()

@@ -29,8 +29,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the token ids of every document and of the text they decode to."""
-    path = vocabulary_path()
-    found = bpe.decode(bpe.encode(_table(spark, tables_dir, "documents"), path), path)
+    found = bpe.encode(_table(spark, tables_dir, "documents"), vocabulary_path(), decoded=True)
     return found.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

@@ -20,6 +20,8 @@ def test_encode_and_decode_as_the_library_does(docs, no_docs, odd_texts, vocabul
         assert row["token_ids"] == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
     assert bpe.decode(bpe.encode(no_docs, vocabulary), vocabulary).count() == 0
+    at_once, in_turn = bpe.encode(docs, vocabulary, decoded=True), bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    assert sorted(at_once.collect()) == sorted(in_turn.collect())
 
 
 def test_random_words_encode_as_the_library_does(vocabulary):
@@ -31,6 +33,16 @@ def test_random_words_encode_as_the_library_does(vocabulary):
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_letter_encodes_as_in_the_library(vocabulary):
+    """Also letters that are newer than Python's own tables."""
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = bpe.Encoder(Vocabulary.parse(file.read()))
+    texts = [f"a{letter}b {letter} {letter}{letter}1" for letter in map(chr, range(0x20000)) if not "\ud800" <= letter <= "\udfff"]
+    wanted = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    wrong = [text for text, want in zip(texts, wanted, strict=True) if np.frombuffer(encoder.encode(text), np.uint32).tolist() != want.ids]
+    assert not wrong
+
+
 def test_token_store_returns_what_was_written(spark, docs, no_docs, odd_texts, vocabulary, scratch):
     library, start = Tokenizer.from_file(vocabulary), 0
     path = os.path.join(scratch, uuid.uuid4().hex)
