@@ -32,6 +32,7 @@ PRIOR, WORD_WEIGHT = 0.5, 2.0
 LEAST = 2
 # A larger model is joined to the documents instead of being sent to every task.
 BROADCAST_ROWS = 12_000_000
+BROADCAST_IDS = 2_000_000
 _MODEL = "gram bigint, target bigint, background bigint"
 _SCORES = "doc_id bigint, n_words bigint, target_loss double, background_loss double"
 
@@ -63,7 +64,9 @@ def choose(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``target`` holds the ``doc_id`` of target documents.  The background is
     drawn from all other rows by a hash, about as many as there are targets.
     """
-    chosen = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
+    chosen = target.select("doc_id").distinct().withColumn("in_target", F.lit(True)).checkpoint()
+    # Texts only move if there are many ids.
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
     marked = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
     own, others = marked.agg(F.count_if("in_target"), F.count_if(~F.col("in_target"))).first()
     place = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
@@ -89,12 +92,9 @@ def fit(chosen: DataFrame) -> DataFrame:
 
 def _per_text(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     """How often each value stands in its own text, for every place."""
-    order = np.lexsort((values, of))
-    fresh = np.append(True, (values[order][1:] != values[order][:-1]) | (of[order][1:] != of[order][:-1]))[: len(order)]
-    starts = np.flatnonzero(fresh)
-    found = np.empty(len(values), np.int64)
-    found[order] = np.repeat(np.diff(np.append(starts, len(order))), np.diff(np.append(starts, len(order))))
-    return found
+    mixed = values.view(np.uint64) ^ of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    _, where, counts = np.unique(mixed, return_inverse=True, return_counts=True)
+    return counts[where]
 
 
 def losses(texts: list[str], own: list[np.ndarray], model: list[np.ndarray], totals: tuple[int, int], size: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -109,11 +109,16 @@ def losses(texts: list[str], own: list[np.ndarray], model: list[np.ndarray], tot
     sizes = np.bincount(of, minlength=len(texts))
 
     def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(known, wanted).clip(max=max(len(known) - 1, 0))
-        return at, known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
+        # Different grams in rising order are found much faster in a large model.
+        once, where = np.unique(wanted, return_inverse=True)
+        at = np.searchsorted(known, once).clip(max=max(len(known) - 1, 0))
+        return at[where], (known[at] == once if len(known) else np.zeros(len(once), bool))[where]
 
     (word_at, word_known), (pair_at, pair_known) = find(words), find(pairs)
-    word_own, pair_own = _per_text(words, of) * word_known, _per_text(pairs, of) * pair_known
+    counted_in = np.flatnonzero((own[0] | own[1])[of])
+    word_own, pair_own = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    for mine, grams_of, is_known in ((word_own, words, word_known), (pair_own, pairs, pair_known)):
+        mine[counted_in] = (_per_text(grams_of[counted_in], of[counted_in]) * is_known[counted_in]) if len(counted_in) else 0
     after = np.flatnonzero(pairs)
     found = []
     for inside, seen, total in zip(own, counts, totals, strict=True):
