@@ -28,7 +28,7 @@ from hitrank.llm.pieces import ChunkEncoder, Vocabulary, share_file
 # end-of-word mark is one letter per byte like any other.
 _FINAL = 0xF0000
 # Pairs of tokens whose fit is remembered.
-_PAIRS = 1 << 18
+_PAIRS = 1 << 19
 _ID_BITS = 24
 _NEVER = 1 << 62
 
