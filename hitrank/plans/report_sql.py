@@ -278,3 +278,8 @@ RECOVERED_RANKINGS_SQL = _with_parsed(
     top_n_sql(["visitor", "url"], 3),
     source="""(SELECT * REPLACE (regexp_replace(line, ' "[^"]*" "[^"]*"$', '') AS line) FROM log_lines)""",
 )
+
+# Rankings without the files of one server.
+WITHDRAWN_RANKINGS_SQL = _with_parsed(
+    top_n_sql(["visitor", "url"], 3), source="(SELECT * FROM log_lines WHERE NOT contains(file_name, '-b/'))"
+)

@@ -29,6 +29,7 @@ RANKING_DDL = (
     "`sort_col` STRING COMMENT 'Name of the ranked column'"
 )
 RANKING_LAYOUT = [("count", "bigint"), ("value", "string"), ("rnk", "int"), ("dt", "date"), ("sort_col", "string")]
+NARROW_RANKING_LAYOUT = [("count", "int"), *RANKING_LAYOUT[1:]]
 RANKING_PARTITIONS = ["dt", "sort_col"]
 QUARANTINE_LAYOUT = [("str", "string")]
 LOAD_QUARANTINE_LAYOUT = [("str", "string"), ("load", "string")]
@@ -138,6 +139,28 @@ def ensure_result_table(spark: SparkSession, name: str, location: str) -> None:
         spark.sql(f"ALTER TABLE {quoted(name)} RECOVER PARTITIONS")
 
 
+def upgrade_result_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let a ranking table with 32-bit counts at ``location`` hold 64-bit ones, like a new table.
+
+    Only the catalog entry is replaced: Parquet widens stored counts when they
+    are read, so no file is touched.  The new entry has every partition that
+    has a folder under ``location``.  A table in the present layout is checked
+    as in :func:`ensure_result_table`; any other layout, location or a managed
+    table raises before a change.  After a stop between the two catalog steps
+    the table is missing, and another call brings it back whole.
+    """
+    if spark.catalog.tableExists(name):
+        found = [(field.name, field.dataType.simpleString()) for field in spark.table(name).schema.fields]
+        if found != RANKING_LAYOUT:
+            info = _check_layout(spark, name, NARROW_RANKING_LAYOUT, RANKING_PARTITIONS)
+            if info.get("Type") != "EXTERNAL":
+                raise ValueError(f"table {name} is not external, so its files would go with its catalog entry")
+            if _qualified(spark, info["Location"]) != _qualified(spark, location):
+                raise ValueError(f"table {name} exists at {info['Location']}, not at {location}")
+            spark.sql(f"DROP TABLE {quoted(name)}")
+    ensure_result_table(spark, name, location)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
@@ -145,6 +168,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def clear_rankings(spark: SparkSession, name: str, dt: _dt.date, sort_col: str) -> None:
+    """Take one ``(dt, sort_col)`` out of the ranking table, rows and partition."""
+    part = f"PARTITION (dt = DATE '{dt.isoformat()}', sort_col = {_sql_string(sort_col)})"
+    # Dropping a partition of an external table leaves its files, so they are emptied first.
+    spark.sql(f"INSERT OVERWRITE TABLE {quoted(name)} {part} SELECT 0L, '', 0 WHERE false")
+    spark.sql(f"ALTER TABLE {quoted(name)} DROP IF EXISTS {part}")
+
+
 def ensure_quarantine_table(spark: SparkSession, name: str) -> None:
     """Create the managed quarantine table ``(str STRING)`` when absent, else check it."""
     _ensure_table_database(spark, name)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,28 @@ def redact(text: str) -> str:
     return _USERINFO.sub(lambda m: f"{m['scheme']}{m['user']}:***@", text)
 
 
+def ftp_logins(paths: Iterable[str]) -> tuple[list[str], dict[str, str]]:
+    """``paths`` without the logins of FTP URIs, and the Hadoop options that hold them instead.
+
+    Spark prints paths in plans, logs and the errors of tasks, but hides
+    options whose name has "password".  Hadoop takes one login for each host;
+    further ones stay in their paths.
+    """
+    out, options = [], {}
+    for path in paths:
+        login = _USERINFO.match(path)
+        if login and login["scheme"].lower() == "ftp://":
+            rest = path[login.end() :]
+            host = re.split(r"[:/]", rest, maxsplit=1)[0]
+            own = {f"fs.ftp.{name}.{host}": unquote(login[name]) for name in ("user", "password")}
+            if all(options.get(key, value) == value for key, value in own.items()):
+                options |= own
+                path = login["scheme"] + rest
+        out.append(path)
+    # A file system that Hadoop remembers for the host would keep the login of an earlier read.
+    return out, options | {"fs.ftp.impl.disable.cache": "true"} if options else options
+
+
 def split_paths(paths: str | Iterable[str]) -> list[str]:
     """Split a path string on commas outside braces; lists are split item by item.
 
@@ -68,12 +91,15 @@ def read_lines(
     ``ftp://user:password@host/path``).  FTP inputs use passive mode.
     ``fs_options`` are passed to Hadoop for this read only.  With
     ``partitions``, the lines are spread over that many partitions
-    (see ``spread_lines``).  Errors never show a URI's password.
+    (see ``spread_lines``).  FTP passwords go to Hadoop as options and not in
+    the paths, so neither plans nor errors of this read or its tasks show them.
     """
     parts = split_paths(paths)
     options = {"recursiveFileLookup": "true"}
     if any(p.lower().startswith("ftp://") for p in parts):
         options.update(FTP_PASSIVE)
+    parts, logins = ftp_logins(parts)
+    options.update(logins)
     options.update(fs_options or {})
     try:
         df = spark.read.options(**options).text(parts).withColumnRenamed("value", "line")

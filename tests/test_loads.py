@@ -199,3 +199,83 @@ def test_balance_names_every_partition(spark):
     lines = spark.createDataFrame([(_line("a", 1),)] * 3 + [("junk",)], "line string")
     got = {row["partition"]: row["lines"] for row in partition_balance(parse_log(spread_lines(lines, 9)), 9).collect()}
     assert sorted(got) == list(range(9)) and sum(got.values()) == 4
+
+
+def test_withdrawn_files_leave_all_tables_and_stay_away(spark, scratch, monkeypatch):
+    result, location, quarantine, state = _names(scratch)
+    tables.ensure_result_table(spark, result, location)
+    a, b, c, d = (_line(f"{name}.example.com", 1) for name in "abcd")
+    lines, files = _delivery(spark, {
+        "one.log": ("2024-07-02 01:00:00", [a, a, a, b, b, c, "junk", "junk"]),
+        "bad.log": ("2024-07-02 02:00:00", [a, b, b, _line("b.example.com", 2), "junk", "other junk"]),
+        "two.log": ("2024-07-03 01:00:00", [d, "junk", "late junk"]),
+        "worse.log": ("2024-07-04 01:00:00", [c, c, c, "late junk"]),
+    })
+    tables_of = {"result_table": result, "top_n": 1, "keys": ["visitor"], "quarantine_table": quarantine}
+    incremental.run_incremental(spark, lines, files, state, batches_per_pass=1, **tables_of)
+
+    def stored():
+        ranks = {tuple(row)[:4] for row in spark.table(result).collect()}
+        return ranks, sorted(row["str"] for row in spark.table(quarantine).select("str").collect())
+
+    def withdraw(*names):
+        frame = spark.createDataFrame([(name,) for name in names], "file_name string")
+        return incremental.withdraw_files(spark, lines, frame, state, **tables_of)
+
+    assert stored()[0] == {(4, "a.example.com", 1, D1), (4, "b.example.com", 1, D1), (4, "c.example.com", 1, D1), (1, "b.example.com", 1, D2)}
+    before = stored()
+    assert withdraw("unknown.log", "BAD.log") == 0 and stored() == before
+    # A made-up failure stops the withdrawal before its record; it is then done again.
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental, "finish_load", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            withdraw("bad.log")
+    assert withdraw("bad.log") == 1
+    assert stored() == ({(4, "c.example.com", 1, D1)}, ["junk", "junk", "junk", "late junk", "late junk"])
+    assert spark.sql(f"SHOW PARTITIONS {result}").count() == 1
+    assert withdraw("bad.log", "worse.log") == 1
+    want = ({(3, "a.example.com", 1, D1)}, ["junk", "junk", "junk", "late junk"])
+    assert stored() == want
+    assert withdraw("bad.log", "worse.log") == 0
+    assert incremental.run_incremental(spark, lines, files, state, **tables_of) == 0
+    assert stored() == want
+    assert loads.stored_malformed_count(spark, state, loads.finished_loads(spark, state)) == 4
+
+
+def test_withdrawal_matches_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_same_bag(incremental.withdraw_log_files(spark, folder), folder, report_sql.WITHDRAWN_RANKINGS_SQL)
+
+
+def _narrow_table(spark, name, location, count="INT"):
+    tables.ensure_database(spark, name.split(".")[0])
+    spark.sql(
+        f"CREATE TABLE {name} (count {count}, value STRING, rnk INT, dt DATE, sort_col STRING) "
+        f"USING parquet PARTITIONED BY (dt, sort_col) LOCATION '{location}'"
+    )
+    spark.sql(f"INSERT INTO {name} VALUES (7, 'a', 1, DATE '2024-07-01', 'url'), (6, NULL, 2, DATE '2024-07-01', 'url'), (1, 'b', 1, DATE '2024-07-02', 'a b/c')")
+
+
+def test_table_with_narrow_counts_is_upgraded_in_place(spark, scratch, monkeypatch):
+    name, location, _, _ = _names(scratch)
+    _narrow_table(spark, name, location)
+    rows = spark_rows(spark.table(name))
+    # A made-up failure stops the first upgrade between its two steps.
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "ensure_result_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.upgrade_result_table(spark, name, location)
+    for _ in range(2):
+        tables.upgrade_result_table(spark, name, location)
+        assert spark_rows(spark.table(name)) == rows
+    large = spark.createDataFrame([(2**40, "c", 1, D2, "a b/c")], "count bigint, value string, rnk int, dt date, sort_col string")
+    tables.write_rankings(large, name)
+    assert {row["count"] for row in spark.table(name).collect()} == {7, 6, 2**40}
+
+
+def test_upgrade_refuses_other_tables(spark, scratch):
+    name, location, _, _ = _names(scratch)
+    _narrow_table(spark, name, location, "STRING")
+    with pytest.raises(ValueError, match="has columns"):
+        tables.upgrade_result_table(spark, name, location)
+    assert spark.table(name).count() == 3

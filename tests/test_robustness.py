@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hitrank.operators.parsing import parse_log
 from hitrank.plans.options import configured_rankings, option_problems
 from hitrank.plans.tables import ensure_result_table
-from hitrank.sources.lines import UnreadableInput, read_lines
+from hitrank.sources.lines import UnreadableInput, ftp_logins, read_lines
 
 
 def test_errors_never_show_a_password(spark):
@@ -66,3 +66,11 @@ def test_blank_paths_and_names_with_a_line_feed_are_refused(spark):
     schema = "run_name string, input_path string, output_path string, quarantine_table string, partition_count int, dimensions array<string>, result_table string"
     rows = [("tab", "\t", "o", "q", 1, ["url"], "r"), ("feed", "i", "o", "q", 1, ["url"], "r\n"), ("good", "i", "o", "q", 1, ["url"], "r")]
     assert {row["run_name"] for row in option_problems(spark.createDataFrame(rows, schema)).where("not ok").collect()} == {"tab", "feed"}
+
+
+def test_ftp_logins_move_from_paths_to_options():
+    # The logins are made up for the test.
+    paths, options = ftp_logins(["ftp://me:p%40ss@host.example.com:21/a/*", "ftp://you:other@host.example.com/b", "/c"])
+    assert paths == ["ftp://host.example.com:21/a/*", "ftp://you:other@host.example.com/b", "/c"]
+    assert options["fs.ftp.user.host.example.com"] == "me" and options["fs.ftp.password.host.example.com"] == "p@ss"
+    assert ftp_logins(["/c", "ftp://host.example.com/d"]) == (["/c", "ftp://host.example.com/d"], {})
