@@ -1,7 +1,7 @@
 """Recognise documents that are a known licence text, whatever its typing.
 
-Case, punctuation, line breaks, copyright lines and equivalent spellings do
-not matter.  Texts are normalised and hashed, and the digests joined with
+Case, punctuation, line breaks, titles, copyright notices, list marks and
+equivalent spellings do not matter.  Texts are normalised and hashed, and the digests joined with
 those of the known licences.
 """
 
@@ -35,14 +35,25 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<)[^\n]*$|^\W*all rights reserved\W*$"
+# How licence texts go on after a title or a copyright notice in the same line.
+OPENINGS = r"permission (?:is|to)\b|redistribution and use\b|everyone is permitted\b|licensed under\b|this (?:program|software|library) is\b"
+END = rf"(?=\s*(?:{OPENINGS})|[\r\n]|\z)"
+COPYRIGHT_NOTICE = rf"(?:\bcopyright\s*(?:\(c\)|©|\d{{4}}|[<\[])|(?:\(c\)|©)\s*[\d<])[^\r\n]{{0,300}}?{END}"
+RIGHTS_RESERVED = r"\ball rights reserved\b"
+TITLE = rf"\A\W*[^\r\n]{{0,50}}?\blicen[sc]e\b[^\r\n]{{0,50}}?{END}"
+LIST_MARK = r"(?<!\S)\(?(?:\d{1,2}|[a-z])[.)](?=\s)"
 
 
 def normal_text(text: str) -> Column:
-    """The words of a text in lower case and one spelling, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    return F.trim(reduce(lambda column, pair: F.replace(column, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), SPELLINGS.items(), plain))
+    """The words of a text in lower case and one spelling, without title, copyright notices and list marks."""
+    plain = reduce(lambda column, part: F.regexp_replace(column, part, " "), (COPYRIGHT_NOTICE, RIGHTS_RESERVED, TITLE, LIST_MARK), F.lower(text))
+    # Two spaces between words, so that neighbours don't share the one that ends a spelling.
+    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    for other, usual in SPELLINGS.items():
+        for end in ("", "s"):
+            old, new = (f" {words}{end} ".replace(" ", "  ")[1:-1] for words in (other, usual))
+            plain = F.replace(plain, F.lit(old), F.lit(new))
+    return F.trim(plain)
 
 
 def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:

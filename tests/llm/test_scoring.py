@@ -141,8 +141,15 @@ def test_licences_match_whatever_their_typing(spark, docs, no_docs):
     known = spark.createDataFrame(list(LICENCE_TEXTS.items()), "licence_id string, text string")
     mit = LICENCE_TEXTS["MIT"]
     rows = [(1, "Copyright (c) 2020 Example\n\n" + mit.upper(), "", ""), (2, mit.replace(" ", "\n"), "", ""), (3, mit + " And more.", "", ""), (4, None, "", "")]
+    one_line, bsd = " ".join(mit.split()), LICENCE_TEXTS["BSD-3-Clause"]
+    heads = ["MIT License\n\nCopyright (c) 2020 Example\n\n", "The MIT License (MIT)\r\n© 2020-2024, Example. All rights reserved.\r\n", "MIT License Copyright 2020 Example and others "]
+    rows += [(5 + i, head + one_line, "", "") for i, head in enumerate(heads)]
+    rows += [(8, one_line.replace("COPYRIGHT HOLDERS", "COPYRIGHT OWNERS").replace("sublicense", "sub-license"), "", "")]
+    rows += [(9, bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "), "", ""), (10, bsd.replace("specific ", ""), "", ""), (11, "MIT License", "", "")]
+    rows += [(12 + i, text, "", "") for i, text in enumerate(LICENCE_TEXTS.values())]
     found = {row["doc_id"]: row["licence_ids"] for row in licences.find_licences(spark.createDataFrame(rows, DOCS), known).collect()}
-    assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: []}
+    same = {i: ["MIT"] for i in (1, 2, 5, 6, 7, 8)} | {9: ["BSD-3-Clause"]}
+    assert found == same | {i: [] for i in (3, 4, 10, 11)} | {12 + i: [name] for i, name in enumerate(LICENCE_TEXTS)}
     assert licences.find_licences(docs, known).count() == docs.count()
     assert licences.find_licences(no_docs, known).count() == 0
 
