@@ -2,9 +2,9 @@
 
 A window of the item's own length is compared with the item in three steps:
 
-1. Windows start where a document and an item share a run of five words, so
-   that the shared words stand at the same place in both.  Texts as similar
-   as asked for share such a run.
+1. Documents that share one of an item's rarest runs of five words are
+   searched for windows that hold enough of the item's runs, in any order.
+   No similar window is left out.
 2. SimHash fingerprints of windows and items meet in an index of eight
    blocks.  Two fingerprints within the allowed bits differ in at most
    ``bits // 8`` bits of some block; the index has every such value, so no
@@ -20,7 +20,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitrank.plans.workspace import shared_folder
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MAX_BITS = 23
 BLOCKS, BLOCK_BITS = 8, 8
+# Keeps products such as 0.8 * 15 from being rounded up to the next whole number.
+ROUNDING = 1e-9
 # A larger set of benchmark runs is joined by a shuffle instead of being sent to every task.
 BROADCAST_ROWS = 2_000_000
 
@@ -39,10 +41,10 @@ def _words(text: str) -> Column:
 
 
 def _with_runs(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``runs``: a hash for each run of five words, empty for shorter texts."""
+    """``texts`` with ``runs``: a hash for each run of five words, or one for all words of a shorter text."""
     words = texts.withColumn("words", _words("text"))
     count = F.size("words") - SHINGLE_WORDS
-    starts = F.when(count >= 0, F.sequence(F.lit(0), count)).otherwise(F.array().cast("array<int>"))
+    starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(count, F.lit(0)))).otherwise(F.array().cast("array<int>"))
     run = F.transform(starts, lambda at: F.xxhash64(*(F.get("words", at + i) for i in range(SHINGLE_WORDS))))
     return words.withColumn("runs", run).drop("words", "text")
 
@@ -74,33 +76,70 @@ def _shared(a: str, b: str) -> Column:
     return F.aggregate(F.array_intersect(a, b), F.lit(0), lambda sum_, run: sum_ + F.least(times(a, run), times(b, run)))
 
 
+def _rare_runs(items: DataFrame, similarity: float) -> DataFrame:
+    """``run, item_key``: for each item its rarest runs, so many that every similar text has one of them.
+
+    A similar text shares at least ``similarity`` of the item's runs, so it
+    can't lack more than the rest of them.
+    """
+    runs = items.select("item_key", "length", F.explode("item_runs").alias("run"))
+    counted = runs.join(runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")), "run")
+    order = F.row_number().over(Window.partitionBy("item_key").orderBy("times", "run"))
+    spare = F.col("length") - F.ceil(similarity * F.col("length") - ROUNDING)
+    return counted.withColumn("order", order).where(F.col("order") <= spare + 1).select("run", "item_key").distinct()
+
+
+def _starts(similarity: float) -> Column:
+    """Where the windows of ``runs`` start that can be similar to ``item_runs``.
+
+    A window that starts with a run the item lacks is no better than the next
+    one, so only the item's own runs start one, besides the last window.  It
+    must hold as many of the item's runs as the similarity asks for.
+    """
+    size, length = F.size("runs"), F.col("length")
+    own = F.filter(F.transform("runs", lambda run, at: F.when(F.array_contains("item_runs", run), at)), lambda at: at.isNotNull())
+    last = F.greatest(size - length, F.lit(0))
+    need = F.ceil(similarity * (F.least(size, length) + length) / (1 + similarity) - ROUNDING).cast("int")
+
+    def windows(own: Column) -> Column:
+        def start(first: Column, order: Column) -> Column:
+            begin = F.least(first, last)
+            return F.when(F.get(own, order + need - 1) < begin + length, begin)
+
+        return F.array_distinct(F.filter(F.transform(own, start), lambda at: at.isNotNull()))
+
+    # The one-element array names the positions, so that they are found once.
+    return F.flatten(F.transform(F.array(own), windows))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, max_bits: int = MAX_BITS) -> DataFrame:
     """``text_key`` and ``item_id`` of every benchmark item found in a text.
 
     ``text_key`` is ``xxhash64(text)``: copies of a text are searched once.
     ``benchmark`` has ``item_id`` and ``text``.  Case and punctuation do not
-    count.  Items under five words can't be told from ordinary language and
-    are never found, nor is anything in null or shorter texts.
+    count.  Items under five words can't be told from ordinary language within
+    a text, and are found where they are all of it.  Nothing is found in null
+    or empty texts.
     """
     shared_folder(docs.sparkSession)
     items = _with_runs(benchmark.select("item_id", "text").distinct()).withColumn("fingerprint", _fingerprint("runs"))
-    items = items.withColumn("length", F.size("runs")).checkpoint().where(F.col("length") > 0)
-    places = items.select("length", F.posexplode("runs").alias("item_at", "run")).distinct().checkpoint()
+    items = items.withColumns({"length": F.size("runs"), "item_key": F.xxhash64("runs")}).checkpoint().where(F.col("length") > 0)
+    unique = items.select("item_key", "length", F.col("runs").alias("item_runs")).dropDuplicates(["item_key"])
+    places = _rare_runs(unique, similarity).checkpoint()
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(F.col("text").isNotNull())
     # The outer form keeps Spark from testing for empty arrays first, which
     # would split every text once more for each of its words.
-    runs = _with_runs(texts).select("text_key", F.size("runs").alias("n_runs"), F.posexplode_outer("runs").alias("at", "run"))
-    last = F.greatest(F.col("n_runs") - F.col("length"), F.lit(0))
-    start = F.greatest(F.least(F.col("at") - F.col("item_at"), last), F.lit(0)).alias("start")
-    found = runs.join(places, "run").select("text_key", start, "length").distinct()
-    found = found.groupBy("text_key").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
-    hit = texts.join(found.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    runs = _with_runs(texts).select("text_key", F.explode_outer("runs").alias("run"))
+    pairs = runs.join(places, "run").select("text_key", "item_key").distinct().checkpoint()
+    hit = texts.join(pairs, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    hit = _with_runs(hit).checkpoint()
+    starts = hit.join(pairs, "text_key").join(unique, "item_key").select("text_key", "length", F.explode(_starts(similarity)).alias("start"))
+    found = starts.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
     windows = (
-        _with_runs(hit)
-        .join(found, "text_key")
+        hit.join(found, "text_key")
         .select("text_key", "runs", F.explode("windows").alias("window"))
         .select("text_key", "window.length", F.slice("runs", F.col("window.start") + 1, F.col("window.length")).alias("runs"))
     )

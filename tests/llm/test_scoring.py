@@ -40,7 +40,7 @@ def test_a_small_source_is_judged_by_its_own_usual_text(spark):
 
 def _runs(text):
     words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-    return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    return [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))] if words else []
 
 
 def test_decontamination_finds_changed_items(spark, docs, no_docs):
@@ -52,10 +52,17 @@ def test_decontamination_finds_changed_items(spark, docs, no_docs):
         for at in range(i % 4):
             words[7 + 20 * at] = "changed"
         rows.append((100 + i, f"{_prose(rng, 30)}. {' '.join(words).upper()}! {_prose(rng, 40)}", None, None))
+        words, cut = text.split(), rng.randrange(10, 50)
+        swapped, inserted = words[cut:] + words[:cut], words[:cut] + ["more"] * (i % 6) + words[cut:]
+        moved = words[:5] + words[cut : cut + 8] + words[5:cut] + words[cut + 8 :]
+        for kind, changed in enumerate((swapped, inserted, moved, words[i:], words * 3)):
+            before, after = (_prose(rng, rng.choice([0, 20])) for _ in range(2))
+            rows.append((1000 * (kind + 1) + i, f"{before} {' '.join(changed)} {after}", None, None))
+    rows += [(200, "Too short, to tell!", None, None), (201, "it is too short to tell", None, None), (202, "too short", None, None)]
     want = {}
     for doc_id, text, *_ in rows:
         runs = _runs(text)
-        for item_id, item in items[:12]:
+        for item_id, item in items[:13]:
             own = Counter(_runs(item))
             for at in range(max(1, len(runs) - own.total() + 1)):
                 window = Counter(runs[at : at + own.total()])
@@ -63,7 +70,8 @@ def test_decontamination_finds_changed_items(spark, docs, no_docs):
                     want.setdefault(doc_id, set()).add(item_id)
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = decontamination.contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()
-    assert {row["doc_id"]: set(row["item_ids"]) for row in found if row["contaminated"]} == want and len(want) >= 6
+    assert {row["doc_id"]: set(row["item_ids"]) for row in found if row["contaminated"]} == want and len(want) >= 45
+    assert want[200] == {99} and all(1000 + i in want for i in range(12))
     assert decontamination.contaminated(docs, benchmark).count() == docs.count()
     assert decontamination.contaminated(no_docs, benchmark).count() == 0
     assert not decontamination.contaminated(docs, benchmark.limit(0)).where("contaminated").count()
