@@ -39,8 +39,6 @@ BLOCKS, SHORT_BLOCKS, SHORT_LETTERS = 6, 18, 20
 MAX_BITS, STEADY_LETTERS = 16, 48
 # Letters of short lines are counted in so many classes before they are compared.
 LETTER_CLASSES = 32
-# Lines whose bound of the edit distance is over so many times the allowed distance are taken as different.
-DOUBT = 1.25
 # Letters whose strings are hashed at a time.
 LETTERS_AT_ONCE = 1 << 17
 # Lines of a group that one task compares; a larger group is dealt to several.
@@ -183,15 +181,11 @@ def most_edits(a: str, b: str, most: float = float("inf")) -> int:
 
 
 def similar(a: str, b: str, similarity: float) -> bool:
-    """Whether the edit distance is at most ``1 - similarity`` of the longer line.
-
-    If the bound is well over that, the distance is taken to be over it too.
-    """
+    """Whether the edit distance is at most ``1 - similarity`` of the longer line."""
     allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
     if abs(len(a) - len(b)) > allowed:
         return False
-    edits = most_edits(a, b, DOUBT * allowed)
-    return edits <= allowed or (edits <= DOUBT * allowed and edit_distance(a, b, allowed) <= allowed)
+    return most_edits(a, b, allowed) <= allowed or edit_distance(a, b, allowed) <= allowed
 
 
 def _near(prints: np.ndarray, sizes: np.ndarray, i, j, similarity: float) -> np.ndarray:
