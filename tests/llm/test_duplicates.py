@@ -164,16 +164,21 @@ def test_a_common_phrase_makes_no_large_group(spark):
     phrase = "this phrase is in every one of the texts"
     texts = [" ".join([*rng.choices(WORDS, k=20), phrase, *rng.choices(WORDS, k=20)]) for _ in range(300)]
     packed = passage_dedup._slice_documents(spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], DOCS)).checkpoint()
-    asked = passage_dedup._ask(packed, passage_dedup._repeated_anchors(packed, 50, 2, 40), 50)
-    groups: dict[int, set] = {}
+    asked = passage_dedup._ask(packed, passage_dedup._repeated_anchors(packed, 50, 2, 40), 50, 2)
+    groups: dict[int | bytes, set] = {}
     for row in asked.collect():
-        groups.setdefault(row["group"], set()).add(bytes(row["run"]))
+        runs = passage_dedup._unpress(row["sizes"], row["runs"])
+        anchors, common = np.frombuffer(row["anchors"], np.uint64).tolist(), np.frombuffer(row["common"], bool).tolist()
+        for run, anchor, alone in zip(runs, anchors, common, strict=True):
+            assert len(run) == 50 or not alone
+            groups.setdefault(run if alone else anchor, set()).add(run)
     assert len(groups) > 300 and max(map(len, groups.values())) <= 40
 
 
 @pytest.mark.parametrize("length,most_runs", [(7, 30_000), (50, 30_000), (50, 3)])
 def test_repeated_passages(docs, no_docs, odd_texts, length, most_runs, monkeypatch):
     monkeypatch.setattr(passage_dedup, "SLICE_BYTES", 9000)
+    monkeypatch.setattr(passage_dedup, "SLICES_PER_PART", 1)
     texts = [(text or "").encode() for text in odd_texts]
     first: dict[bytes, int] = {}
     for i, text in enumerate(texts):
