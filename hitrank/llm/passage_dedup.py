@@ -260,12 +260,20 @@ def _numbers(rows: pa.Table, name: str, kind: type) -> np.ndarray:
 def _answer(asked: DataFrame, length: int) -> DataFrame:
     """For runs with a string that an earlier document has: the first document of each string."""
 
-    def search(texts: list[bytes], first: np.ndarray, last: np.ndarray) -> tuple[list[int], list[bytes]]:
+    def search(texts: list[bytes], group: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[list[int], list[bytes]]:
         different: dict[bytes, int] = {}
         which = np.array([different.setdefault(text, len(different)) for text in texts])
         owners = np.full(len(different), np.iinfo(np.int64).max)
         np.minimum.at(owners, which, first)
-        found = first_owners(list(different), owners, length)
+        # The only run of a group has its strings to itself, so there is nothing to search for.
+        groups = np.empty(len(different), np.int64)
+        groups[which] = group
+        _, of, runs = np.unique(groups, return_inverse=True, return_counts=True)
+        found = [np.full(len(text) - length + 1, owner) for text, owner in zip(different, owners, strict=True)]
+        shared, unique = np.flatnonzero(runs[of] > 1), list(different)
+        if len(shared):
+            for i, own in zip(shared.tolist(), first_owners([unique[i] for i in shared.tolist()], owners[shared], length), strict=True):
+                found[i] = own
         told = [i for i, own in enumerate(which.tolist()) if found[own].min() < last[i]]
         return told, [found[which[i]].tobytes() for i in told]
 
@@ -283,7 +291,7 @@ def _answer(asked: DataFrame, length: int) -> DataFrame:
             # Whole groups, until they have enough bytes.
             last_group = min(int(np.searchsorted(size, done + RUN_BYTES)), len(ends) - 1)
             own = order[start : ends[last_group]]
-            places, answers = search([texts[i] for i in own.tolist()], first[own], last[own])
+            places, answers = search([texts[i] for i in own.tolist()], group[own], first[own], last[own])
             told.append(own[places] if places else own[:0])
             firsts += answers
             start, done = ends[last_group], size[last_group]
