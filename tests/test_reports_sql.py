@@ -6,6 +6,8 @@ independent implementations agree on every row of the whole table.
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from hitrank.plans import archive, report_sql, reports
@@ -58,3 +60,11 @@ def test_report_matches_sql_on_smallest_scale(spark, small_dir, name):
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     run, sql = REPORTS[name]
     assert_same_bag(run(spark, odd_dir), odd_dir, sql)
+
+
+def test_ranking_runs_go_at_the_same_time(spark, small_dir, monkeypatch):
+    """No run waits for another one's single partition: all four must have begun before any may parse."""
+    begun, parse = threading.Barrier(4, timeout=60), reports.parsing.parse_log
+    monkeypatch.setattr(reports.parsing, "parse_log", lambda lines: begun.wait() >= 0 and parse(lines))
+    found = reports.ranking_partition_invariance(spark, small_dir, (1, 3), ("UTC", "Asia/Kolkata"))
+    assert {row["runs"] for row in found.collect()} == {4}
