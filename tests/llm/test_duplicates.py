@@ -159,6 +159,25 @@ def test_edit_distance():
         assert all((line_dedup.edit_distance(a, b, most) <= most) == (slow(a, b) <= most) for most in range(6))
 
 
+def test_many_pairs_of_lines_are_told_apart_at_once():
+    """The quick bound never drops a similar pair, and drops nearly all pairs of unlike lines."""
+    rng, lines = random.Random(4), []
+    for _ in range(600):
+        line = "".join(rng.choices("abcdefgh ", k=rng.randrange(1, 400)))
+        letters = list(line)
+        for at in rng.choices(range(len(letters)), k=int(len(letters) * rng.uniform(0, 0.3))):
+            letters[at] = rng.choice(["", "x", letters[at] + "q"])
+        lines += sorted((line, "".join(letters) or "a"), key=len)
+    unlike = ["".join(rng.choices("abcdefghijklmnop", k=300)) for _ in range(200)]
+    lines += unlike
+    sizes = np.array([len(line) for line in lines])
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) % line_dedup.LETTER_CLASSES
+    first = np.arange(0, len(lines), 2)
+    found = line_dedup.may_be_similar(codes, np.cumsum(sizes) - sizes, sizes, first, first + 1, 0.8)
+    want = np.array([line_dedup.similar(lines[i], lines[i + 1], 0.8) for i in first])
+    assert want.sum() > 300 and found[want].all() and not found[600:].any()
+
+
 def test_a_common_phrase_makes_no_large_group(spark):
     rng = random.Random(6)
     phrase = "this phrase is in every one of the texts"
