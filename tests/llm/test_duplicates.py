@@ -178,6 +178,37 @@ def test_many_pairs_of_lines_are_told_apart_at_once():
     assert want.sum() > 300 and found[want].all() and not found[600:].any()
 
 
+def test_many_pairs_of_lines_are_compared_exactly_at_once():
+    """Lines of one to many words of 64 letters, on both sides of the limit, are judged as one pair at a time would be."""
+    rng, lines = random.Random(7), []
+    for _ in range(1500):
+        line = "".join(rng.choices("abcdefgh ", k=rng.choice([rng.randrange(1, 70), rng.randrange(120, 140), rng.randrange(300, 330), rng.randrange(630, 650)])))
+        cut = rng.randrange(len(line) + 1)
+        letters = list(line[cut:] + line[:cut] if rng.random() < 0.1 else line[rng.randrange(1 + len(line) // 6) :])
+        for at in rng.choices(range(len(letters)), k=int(len(letters) * rng.uniform(0.05, 0.3))):
+            letters[at] = rng.choice(["", "x", letters[at] + "q"])
+        lines += sorted((line, "".join(letters) or "a"), key=len)
+    sizes = np.array([len(line) for line in lines])
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) % line_dedup.LETTER_CLASSES
+    first = np.arange(0, len(lines), 2)
+    found, compared = line_dedup._compare(codes, np.cumsum(sizes) - sizes, sizes, first, first + 1, 0.8)
+    want = np.array([line_dedup.similar(lines[i], lines[i + 1], 0.8) for i in first])
+    assert (found == want)[compared].all() and found[want].all()
+    assert compared.sum() > 1400 and 300 < want[compared].sum() < 1200
+
+
+def test_letters_that_share_a_number_are_told_apart():
+    """Lines of many scripts' letters; the rare ones share a number, so only their texts tell such lines apart."""
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    rng, texts = random.Random(3), []
+    for _ in range(40):
+        line = rng.choices(letters, k=60)
+        texts += ["".join(line), "".join(line[:55] + rng.choices(letters, k=5)), "".join(rng.choices(letters, k=60))]
+    sizes, starts = np.full(len(texts), 60), np.arange(0, len(texts), 3)
+    found = line_dedup.similar_groups(texts, starts, starts + 3, np.zeros(len(texts), np.uint64), sizes, 0.8)
+    assert found.tolist() == [name for i in range(0, len(texts), 3) for name in (i, i, i + 2)]
+
+
 def test_a_common_phrase_makes_no_large_group(spark):
     rng = random.Random(6)
     phrase = "this phrase is in every one of the texts"
