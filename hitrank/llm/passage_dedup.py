@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitrank.llm.batches import slices, utf8
+from hitrank.llm.batches import packed_slices, slices, utf8
 from hitrank.llm.prefix_intervals import first_owners
 from hitrank.plans.workspace import shared_folder
 
@@ -84,13 +84,6 @@ def anchors(text: bytes, length: int, parts: int) -> tuple[np.ndarray, np.ndarra
     return least[starts] & ~_LOW | least[starts] % np.uint64(parts), np.append(starts, len(least))
 
 
-def _pack(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
-        writer.write_table(rows.combine_chunks())
-    return sink.getvalue().to_pybytes()
-
-
 def _press(strings: list[bytes]) -> tuple[bytes, bytes]:
     """The sizes of some byte strings, and all of them compressed together."""
     return np.array(list(map(len, strings)), np.uint32).tobytes(), pa.compress(b"".join(strings), "zstd", asbytes=True)
@@ -113,23 +106,7 @@ def _order(doc_id: int | None) -> int:
 
 
 def _slice_documents(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def packed() -> pa.RecordBatch:
-            rows = _pack(pa.Table.from_batches(held))
-            return pa.record_batch([pa.array([xxhash.xxh64_intdigest(rows) >> 1]), pa.array([rows], pa.binary())], ["slice", "documents"])
-
-        for batch in slices(batches, 64):
-            held.append(batch)
-            size += sum(map(len, utf8(batch.column(1))))
-            if size >= SLICE_BYTES:
-                yield packed()
-                held, size = [], 0
-        if held:
-            yield packed()
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "slice bigint, documents binary")
+    return packed_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), SLICE_BYTES).select("slice", "documents")
 
 
 def _pieces(numbers: np.ndarray) -> tuple[list[int], list[tuple[int, int]]]:

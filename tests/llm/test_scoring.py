@@ -8,8 +8,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitrank.llm import decontamination, language_model, licences, preferences, quality
+from hitrank.llm.batches import packed_slices
 from hitrank.llm.licence_texts import LICENCE_TEXTS
 from tests.llm.conftest import DOCS, WORDS
 
@@ -128,6 +130,24 @@ def test_scores_equal_a_plain_count(spark, rows_sent):
             assert found[i][name] == pytest.approx(loss / max(len(words), 1))
 
 
+def test_a_large_model_moves_little_for_each_gram(spark, monkeypatch):
+    """Slices ask for each different gram once, in fewer bytes than its hash has, and the scores stay the same."""
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 60_000)
+    monkeypatch.setattr(language_model, "SLICES_PER_PART", 2)
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(300)), None, None) for i in range(200)]
+    # Rows that repeat, and slices that are the same.
+    rows += [(None, "w1 w2 w1", None, None), (None, None, None, None), *rows[:2]]
+    texts, target = spark.createDataFrame(rows, DOCS).coalesce(1), spark.createDataFrame([(i,) for i in range(0, 200, 3)], "doc_id bigint")
+    packed = packed_slices(language_model.choose(texts, target), 60_000).checkpoint()
+    asked = language_model.ask_parts(packed, 3).collect()
+    assert len(asked) == 3 * packed.count() > 9
+    assert sum(len(row[name]) for row in asked for name in ("grams", "target", "background")) < 8 * sum(row["n"] for row in asked)
+    for docs in (texts, texts.union(texts)):
+        sent, by_parts = (sorted(map(str, language_model.score(docs, target, most).select("doc_id", "n_words", F.round("difference", 9)).collect())) for most in (1 << 30, 0))
+        assert sent == by_parts and len(sent) == docs.count()
+
+
 def test_scores_without_targets_are_equal(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint")
     assert {row["difference"] for row in language_model.score(docs, none).collect()} == {0.0}
