@@ -51,6 +51,16 @@ def test_crafted_line_parses_quickly(spark):
     assert time.monotonic() - began < 10
 
 
+def test_lines_with_more_fields_are_ruled_out_quickly(spark):
+    # The lines are made up for the test: a long target, and a referrer and an agent after the size.
+    target = F.concat(F.lit("/"), F.repeat(F.lit("a+"), 3000), F.col("id"))
+    line = F.concat(F.lit('host - - [06/Jul/2024:00:21:42 -0700] "GET '), target, F.lit(' HTTP/1.0" 200 369 "https://ref.example.org/" "Agent/0.6 (X11)"'))
+    lines = spark.range(0, 400, 1, 4).select(line.alias("line"))
+    began = time.monotonic()
+    assert parse_log(lines).where("dt IS NULL").count() == 400
+    assert time.monotonic() - began < 10
+
+
 def test_odd_option_sets_do_not_stop_the_others(spark):
     request = 'a.example.com - - [01/Jul/2024:00:00:00 +0000] "GET / HTTP/1.0" 200 1'
     parsed = parse_log(spark.createDataFrame([("x.log", request)], "file_name string, line string"))
